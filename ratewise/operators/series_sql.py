@@ -5,38 +5,45 @@ Each statement reads tables registered as views under their own names
 in integer ten-thousandths so that rounding is exact, as in the Spark code.
 """
 
-# Newest valid load per series and day, up to the as-of date.
-OBSERVATIONS_CTE = """
+def staged_cte(table: str = "fx_quotes", code: str = "currency_pair", rate: str = "rate") -> str:
+    """CTEs ``obs``, ``spine``, ``calendar`` and ``staged`` over ``table``.
+
+    ``obs`` is the newest valid load per series and day up to the as-of
+    date, ``calendar`` the spine of days joined to it, and ``staged`` the
+    gap-free series; the rate column is called ``rate`` throughout.
+    """
+    return f"""
 obs AS (
-  SELECT feed_id, currency_pair, rate_date, rate, source FROM (
+  SELECT feed_id, {code}, rate_date, {rate} AS rate, source FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY feed_id, currency_pair, rate_date
+      PARTITION BY feed_id, {code}, rate_date
       ORDER BY loaded_at DESC NULLS LAST, load_seq DESC) AS rn
-    FROM fx_quotes WHERE rate > 0 AND rate_date <= DATE '2026-12-31')
+    FROM {table} WHERE {rate} > 0 AND rate_date <= DATE '2026-12-31')
   WHERE rn = 1
 ),
 spine AS (
-  SELECT feed_id, currency_pair,
+  SELECT feed_id, {code},
          CAST(unnest(generate_series(min(rate_date), DATE '2026-12-31', INTERVAL 1 DAY)) AS DATE) AS rate_date
-  FROM obs GROUP BY feed_id, currency_pair
+  FROM obs GROUP BY feed_id, {code}
 ),
 calendar AS (
-  SELECT s.feed_id, s.currency_pair, s.rate_date, o.rate, o.source
-  FROM spine s LEFT JOIN obs o USING (feed_id, currency_pair, rate_date)
-)"""
-
-# Gap-free staged series, filled with the last observed rate.
-STAGED_CTE = OBSERVATIONS_CTE + """,
+  SELECT s.feed_id, s.{code}, s.rate_date, o.rate, o.source
+  FROM spine s LEFT JOIN obs o USING (feed_id, {code}, rate_date)
+),
 staged AS (
-  SELECT feed_id, currency_pair, rate_date,
+  SELECT feed_id, {code}, rate_date,
          CAST(last_value(rate IGNORE NULLS) OVER (
-           PARTITION BY feed_id, currency_pair ORDER BY rate_date
+           PARTITION BY feed_id, {code} ORDER BY rate_date
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(12,4)) AS rate,
          CASE WHEN rate IS NULL THEN 'forward_fill' ELSE source END AS source
   FROM calendar
 )"""
 
-CALENDAR_SPINE_SQL = "WITH " + OBSERVATIONS_CTE + """
+
+# Gap-free staged daily-rate series.
+STAGED_CTE = staged_cte()
+
+CALENDAR_SPINE_SQL = "WITH " + STAGED_CTE + """
 SELECT feed_id, currency_pair, rate_date, rate, source FROM calendar"""
 
 STAGED_RATES_SQL = "WITH " + STAGED_CTE + """

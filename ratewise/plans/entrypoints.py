@@ -9,16 +9,22 @@ run folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise import config
-from ratewise.operators import dedup, filters, indicators, series
-from ratewise.plans import marts
+from ratewise.operators import alerts, audit, dedup, filters, indicators, monthly, reports, series
+from ratewise.plans import dashboard, marts
 from ratewise.session import run_folder
 from ratewise.sources import tables
 
 KEY = list(config.SERIES_KEY)
 
+# Base month used when anchoring series; inside the tables' history.
+BASE_MONTH = date(2020, 1, 1)
+
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.staged_rates(tables.fx_quotes(spark, tables_dir))
@@ -103,3 +109,118 @@ def volatility_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily volatility mart, written as a new version and read back."""
     mart = marts.volatility_mart(_staged(spark, tables_dir))
     return spark.read.parquet(marts.write_dataset(mart, run_folder(spark, "volatility_mart"), "volatility_mart"))
+
+
+def _trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.trend_mart(_staged(spark, tables_dir))
+
+
+def _real(spark: SparkSession, tables_dir: str, base_month=None) -> DataFrame:
+    return marts.real_rate_mart(_staged(spark, tables_dir), tables.cpi_readings(spark, tables_dir), base_month)
+
+
+def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.monthly_average(_staged(spark, tables_dir))
+
+
+def year_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend-mart rows of 2020 to 2026, windows computed on the full history."""
+    return filters.year_range_filter(_trend(spark, tables_dir), 2020, 2026)
+
+
+def monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean staged rate per series and month."""
+    return _monthly(spark, tables_dir).select(*KEY, "month", "avg_rate", "days")
+
+
+def cpi_month_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series-month means with the official CPI rows of their month."""
+    joined = monthly.cpi_month_join(_monthly(spark, tables_dir), tables.cpi_readings(spark, tables_dir))
+    return joined.select(*KEY, "month", "avg_rate", "cpi_index", "inflation_pct")
+
+
+def base_month_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series-month means with each series' January 2020 mean attached."""
+    anchored = monthly.base_month_anchor(_monthly(spark, tables_dir), BASE_MONTH)
+    return anchored.select(*KEY, "month", "avg_rate", "base_nominal")
+
+
+def real_rate_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly real-rate mart, written as a new version and read back."""
+    mart = _real(spark, tables_dir)
+    return spark.read.parquet(marts.write_dataset(mart, run_folder(spark, "real_rate_mart"), "real_rate_mart"))
+
+
+def cpi_deflate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series-month means deflated by the official CPI of the month."""
+    joined = monthly.cpi_month_join(_monthly(spark, tables_dir), tables.cpi_readings(spark, tables_dir))
+    return monthly.cpi_deflate(joined)
+
+
+def trend_volatility_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend and volatility columns of every staged day."""
+    return marts.trend_volatility_frame(_staged(spark, tables_dir))
+
+
+def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean, low, high and mean volatility from the joined daily marts."""
+    return reports.monthly_summary(trend_volatility_join(spark, tables_dir))
+
+
+def staged_cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free daily cross-rate series per feed and currency."""
+    return series.stage_series(
+        tables.cross_quotes(spark, tables_dir), key=config.CROSS_SERIES_KEY, rate_col="php_rate"
+    )
+
+
+def forward_fill_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed and filled days and the longest filled run per series."""
+    return audit.forward_fill_share(_staged(spark, tables_dir))
+
+
+def latest_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest trend-mart values per series."""
+    return reports.latest_kpis(_trend(spark, tables_dir))
+
+
+def recent_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest 365 trend-mart rows per series, newest first."""
+    out = reports.recent_daily_rates(_trend(spark, tables_dir))
+    return out.orderBy(*KEY, F.col("rate_date").desc())
+
+
+def recent_real_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real-rate rows of the newest 60 months per series, newest first."""
+    out = reports.recent_real_rates(_real(spark, tables_dir))
+    return out.orderBy(*KEY, F.col("month").desc())
+
+
+def daily_move_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw move between the as-of day and the day before, per series."""
+    return alerts.daily_move_alert(dedup.dedup_latest(tables.fx_quotes(spark, tables_dir)))
+
+
+def latest_move_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert on the newest rounded daily change, per series."""
+    return alerts.latest_move_alert(latest_kpis(spark, tables_dir))
+
+
+def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day on which the raw daily-move alert would have fired."""
+    return alerts.alert_history(dedup.dedup_latest(tables.fx_quotes(spark, tables_dir)))
+
+
+def contract_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract valued at its series' latest KPIs."""
+    return reports.contract_valuation(tables.contracts(spark, tables_dir), latest_kpis(spark, tables_dir))
+
+
+def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline KPIs, move alert and notional values per series."""
+    return dashboard.dashboard_snapshot(latest_kpis(spark, tables_dir))
+
+
+def correction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose valid loads disagree, with first and last loaded rate."""
+    return audit.correction_log(tables.fx_quotes(spark, tables_dir))

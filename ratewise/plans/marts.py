@@ -101,3 +101,17 @@ def dataset_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+
+
+def trend_volatility_frame(staged: DataFrame, key: Sequence[str] = config.SERIES_KEY) -> DataFrame:
+    """Trend and volatility columns of every staged day in one pass.
+
+    Equal to joining the two marts on series and date, but both sets of
+    windows share one shuffle and no join is needed.
+    """
+    df = indicators.rolling_averages(staged, key=key)
+    df = indicators.period_changes(df, key=key)
+    df = indicators.volatility_columns(df, key=key)
+    df = indicators.yearly_low_high(df, key=key)
+    df = indicators.calendar_parts(df)
+    return df.select(*key, *TREND_COLUMNS, *VOLATILITY_COLUMNS[2:])
