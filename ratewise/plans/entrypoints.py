@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise import config
-from ratewise.operators import alerts, audit, dedup, filters, indicators, monthly, reports, series
+from ratewise.operators import alerts, audit, dedup, filters, indicators, monthly, reports, series, validate
 from ratewise.plans import dashboard, marts
 from ratewise.session import run_folder
-from ratewise.sources import tables
+from ratewise.sources import documents, fallback, pages, tables
 
 KEY = list(config.SERIES_KEY)
 
@@ -224,3 +224,64 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose valid loads disagree, with first and last loaded rate."""
     return audit.correction_log(tables.fx_quotes(spark, tables_dir))
+
+
+def validate_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw daily-quote row with its verdict and reasons."""
+    return validate.validate_fx_rates(tables.fx_quotes(spark, tables_dir))
+
+
+def validate_cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw cross-rate row with its verdict and reasons."""
+    return validate.validate_cross_rates(tables.cross_quotes(spark, tables_dir))
+
+
+def validate_cpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every CPI row with its verdict and reasons."""
+    return validate.validate_cpi(tables.cpi_readings(spark, tables_dir))
+
+
+def html_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-cell texts of every table row of every landed page."""
+    return pages.html_table_rows(tables.payloads(spark, tables_dir))
+
+
+def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date cells of the daily pages, parsed."""
+    return pages.normalize_dates(tables.payloads(spark, tables_dir))
+
+
+def normalize_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate cells of the daily pages, parsed."""
+    return pages.normalize_numbers(tables.payloads(spark, tables_dir))
+
+
+def daily_quote_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First valid quote of every daily page."""
+    return pages.daily_quote_extract(tables.payloads(spark, tables_dir))
+
+
+def monthly_grid_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly averages from grid pages, from 2017."""
+    return pages.monthly_grid_unpivot(tables.payloads(spark, tables_dir))
+
+
+def cross_rate_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed currencies' rates from cross-rate pages."""
+    return pages.cross_rate_extract(tables.payloads(spark, tables_dir))
+
+
+def json_latest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date and rate of every latest-rate document."""
+    return documents.json_latest_extract(tables.payloads(spark, tables_dir))
+
+
+def json_history_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated rates of every history document, 2015 to 2026."""
+    return documents.json_history_extract(tables.payloads(spark, tables_dir))
+
+
+def source_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily-page quotes, plus JSON quotes of runs without one."""
+    p = tables.payloads(spark, tables_dir)
+    return fallback.source_fallback(pages.daily_quote_extract(p), documents.json_latest_extract(p))
