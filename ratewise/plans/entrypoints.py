@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise import config
-from ratewise.operators import alerts, audit, dedup, filters, indicators, monthly, reports, series, validate
-from ratewise.plans import dashboard, marts
+from ratewise.operators import alerts, audit, dedup, filters, indicators, monthly, quality, reports, series, validate
+from ratewise.plans import dashboard, export, ingest, marts
 from ratewise.session import run_folder
-from ratewise.sources import documents, fallback, pages, tables
+from ratewise.sinks import conform, upserts
+from ratewise.sources import documents, fallback, pages, rejections, tables
+from ratewise.streaming import ingest as stream_ingest
+from ratewise.streaming import quotes as stream_quotes
 
 KEY = list(config.SERIES_KEY)
 
@@ -285,3 +288,126 @@ def source_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily-page quotes, plus JSON quotes of runs without one."""
     p = tables.payloads(spark, tables_dir)
     return fallback.source_fallback(pages.daily_quote_extract(p), documents.json_latest_extract(p))
+
+
+def _built_marts(spark: SparkSession, tables_dir: str) -> str:
+    """Build the staged series and marts into a new run folder; return its root."""
+    root = run_folder(spark, "marts")
+    marts.build_marts(spark, tables.fx_quotes(spark, tables_dir), tables.cpi_readings(spark, tables_dir), root)
+    return root
+
+
+def _stored_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    names = ("staged_rates", "trend_mart", "volatility_mart", "real_rate_mart")
+    return {name: marts.read_dataset(spark, root, name) for name in names}
+
+
+def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the staged series and three marts; row count per dataset."""
+    root = run_folder(spark, "build_marts")
+    return marts.build_marts(spark, tables.fx_quotes(spark, tables_dir), tables.cpi_readings(spark, tables_dir), root)
+
+
+def mart_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored trend mart read back in series and date order."""
+    stored = marts.read_dataset(spark, _built_marts(spark, tables_dir), "trend_mart")
+    return stored.orderBy(*KEY, "rate_date")
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of the declared not-null columns of the stored marts."""
+    return quality.check_not_null(_stored_datasets(spark, _built_marts(spark, tables_dir)))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated dates or months within a series in the stored marts."""
+    return quality.check_unique(_stored_datasets(spark, _built_marts(spark, tables_dir)))
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged pairs and volatility regimes outside their allowed lists."""
+    ds = _stored_datasets(spark, _built_marts(spark, tables_dir))
+    return quality.check_accepted_values(ds["staged_rates"], ds["volatility_mart"])
+
+
+def mart_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All nineteen declared checks on the stored marts."""
+    return quality.mart_quality_checks(_stored_datasets(spark, _built_marts(spark, tables_dir)))
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each raw table."""
+    names = ("fx_quotes", "cross_quotes", "cpi_readings")
+    return quality.table_row_counts({n: tables.read_table(spark, tables_dir, n) for n in names})
+
+
+def conform_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tables held to their declared rules, written to a run folder; kept and rejected counts."""
+    return conform.conform_raw(spark, tables_dir, run_folder(spark, "conform_raw"))
+
+
+def upsert_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All daily-quote loads merged into an empty keyed table."""
+    table = upserts.fx_rates_table(spark, run_folder(spark, "fx_rates"))
+    upserts.upsert_fx_rates(table, tables.fx_quotes(spark, tables_dir))
+    return table.read()
+
+
+def upsert_cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All cross-rate loads merged into an empty keyed table."""
+    table = upserts.cross_rates_table(spark, run_folder(spark, "cross_rates"))
+    upserts.upsert_cross_rates(table, tables.cross_quotes(spark, tables_dir))
+    return table.read()
+
+
+def upsert_cpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All CPI loads merged into an empty keyed table."""
+    table = upserts.cpi_table(spark, run_folder(spark, "cpi"))
+    upserts.upsert_cpi(table, tables.cpi_readings(spark, tables_dir))
+    return upserts.cpi_rows(table)
+
+
+def latest_cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed's stored cross rates on its latest date, by currency."""
+    return reports.latest_cross_rates(upsert_cross_rates(spark, tables_dir)).orderBy("feed_id", "base_currency")
+
+
+def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four report datasets written as CSV folders; row count per dataset."""
+    root = _built_marts(spark, tables_dir)
+    return export.report_export(spark, root, upsert_cross_rates(spark, tables_dir), run_folder(spark, "report"))
+
+
+def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch ingest of all landed payloads; rows per ingest run."""
+    return ingest.ingest_batch(
+        spark, tables.payloads(spark, tables_dir), run_folder(spark, "ingest"), tables.cpi_readings(spark, tables_dir)
+    )
+
+
+def ingest_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payload record set aside during extraction, with its reason."""
+    return rejections.payload_rejections(tables.payloads(spark, tables_dir))
+
+
+def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History JSON rates merged into an empty daily-rate table, marts rebuilt."""
+    return ingest.backfill_history(
+        spark, tables.payloads(spark, tables_dir), run_folder(spark, "backfill"), tables.cpi_readings(spark, tables_dir)
+    )
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payload table read as a file stream into an empty warehouse; the daily-rate table."""
+    root = run_folder(spark, "incremental_ingest")
+    return stream_ingest.run_incremental_ingest(
+        spark, tables_dir, f"{root}/warehouse", f"{root}/checkpoint", file_pattern="payloads.parquet"
+    )
+
+
+def streaming_upsert_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quote loads read as a file stream and merged into an empty keyed table."""
+    root = run_folder(spark, "streaming_upsert")
+    return stream_quotes.run_streaming_upsert(
+        spark, tables_dir, f"{root}/table", f"{root}/checkpoint", file_pattern="fx_quotes.parquet"
+    )

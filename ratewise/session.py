@@ -33,6 +33,7 @@ def build_session(master: str | None = None, app_name: str = "ratewise", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
     for k, v in defaults.items():
