@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise import config, schemas
-from ratewise.functions.decimals import pct_change
 
 _UNITS = 10_000  # ten-thousandths of a peso in one peso
 
@@ -52,11 +51,23 @@ def _count(n: int) -> Column:
     return F.least(F.col("_n"), F.lit(n))
 
 
-def _mean(n: int, key: Sequence[str]) -> Column:
-    """Exact trailing mean of ``n`` rows, rounded half away from zero to 4 places."""
-    total = _trailing("_s1", n, key).cast("decimal(20,0)")
-    mean_units = F.round(total / _count(n).cast("decimal(10,0)"), 0)
-    return (mean_units / F.lit(_UNITS)).cast(schemas.RATE)
+def _units_to_decimal(units: Column, dtype) -> Column:
+    """Integer ten-thousandths as an exact decimal of type ``dtype``."""
+    return (units.cast("decimal(18,0)") * F.lit(Decimal("0.0001"))).cast(dtype)
+
+
+def _half_up_div(num: str, den: str) -> Column:
+    """``num / den`` rounded half away from zero, in long arithmetic, for ``den > 0``."""
+    return F.expr(f"sign({num}) * ((2 * abs({num}) + {den}) div (2 * {den}))").cast("long")
+
+
+def _mean(n: int) -> Column:
+    """Exact trailing mean of ``n`` rows, rounded half away from zero to 4 places.
+
+    Needs ``_n``, ``_s1`` and the lagged running sum ``_l{n}``.
+    """
+    total = f"(_s1 - coalesce(_l{n}, 0))"
+    return _units_to_decimal(_half_up_div(total, f"least(_n, {n})"), schemas.RATE)
 
 
 def _variance_numerator(n: int, key: Sequence[str]) -> Column:
@@ -85,8 +96,10 @@ def rolling_averages(
 ) -> DataFrame:
     """Add ``avg_{n}d``: mean of the current and up to ``n - 1`` preceding rows, 4 places."""
     df = _with_running_sums(staged, key, rate_col, squares=False)
-    df = df.select("*", *[_mean(n, key).alias(f"avg_{n}d") for n in windows])
-    return df.drop("_n", "_s1")
+    w = _ordered(key)
+    df = df.select("*", *[F.lag("_s1", n).over(w).alias(f"_l{n}") for n in windows])
+    df = df.select(*staged.columns, *[_mean(n).alias(f"avg_{n}d") for n in windows])
+    return df
 
 
 def period_changes(
@@ -105,11 +118,18 @@ def period_changes(
     def name(n: int) -> str:
         return "daily_change_pct" if n == 1 else f"change_{n}d_pct"
 
-    lagged = staged.select("*", *[F.lag(rate_col, n).over(w).alias(f"_lag{n}") for n in lags])
-    return lagged.select(
-        *staged.columns, *[pct_change(F.col(rate_col), F.col(f"_lag{n}")).alias(name(n)) for n in lags]
+    units = (F.col(rate_col) * F.lit(_UNITS)).cast("long")
+    lagged = staged.select(
+        "*", units.alias("_u"), *[F.lag(units, n).over(w).alias(f"_lag{n}") for n in lags]
     )
 
+    def change(n: int) -> Column:
+        # Percent change in ten-thousandths: (u - lag) * 10^6 / lag, rounded once.
+        q = _half_up_div(f"((_u - _lag{n}) * 1000000)", f"_lag{n}")
+        return F.when(F.col(f"_lag{n}") > 0, _units_to_decimal(q, schemas.CHANGE))
+
+    return lagged.select(*staged.columns, *[change(n).alias(name(n)) for n in lags])
+
 
 def yearly_low_high(
     staged: DataFrame,
