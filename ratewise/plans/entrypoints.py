@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise import config
-from ratewise.operators import alerts, audit, dedup, filters, indicators, monthly, quality, reports, series, validate
+from ratewise.operators import (
+    alerts, audit, dedup, filters, forecast, indicators, monthly, quality, reports, seasonal, series, validate,
+)
 from ratewise.plans import dashboard, export, ingest, marts
 from ratewise.session import run_folder
 from ratewise.sinks import conform, upserts
@@ -411,3 +413,13 @@ def streaming_upsert_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_quotes.run_streaming_upsert(
         spark, tables_dir, f"{root}/table", f"{root}/checkpoint", file_pattern="fx_quotes.parquet"
     )
+
+
+def rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Thirty days of linear-trend forecasts per series, fitted on its newest 90 staged days."""
+    return forecast.rate_forecast(_staged(spark, tables_dir))
+
+
+def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly additive decomposition of every staged series."""
+    return seasonal.seasonal_decomposition(_staged(spark, tables_dir))
