@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,8 +82,17 @@ def build_marts(
     staged_path = write_dataset(staged_rates(quotes, as_of), out_root, "staged_rates")
     staged = spark.read.parquet(staged_path)
     paths = {"staged_rates": staged_path}
-    paths["trend_mart"] = write_dataset(trend_mart(staged), out_root, "trend_mart")
-    paths["volatility_mart"] = write_dataset(volatility_mart(staged), out_root, "volatility_mart")
+    # Trend and volatility windows share one pass over the series; the frame
+    # is persisted for the two mart writes (lost blocks recompute from the
+    # stored staged series).
+    daily = trend_volatility_frame(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        paths["trend_mart"] = write_dataset(daily.select(*config.SERIES_KEY, *TREND_COLUMNS), out_root, "trend_mart")
+        paths["volatility_mart"] = write_dataset(
+            daily.select(*config.SERIES_KEY, *VOLATILITY_COLUMNS), out_root, "volatility_mart"
+        )
+    finally:
+        daily.unpersist()
     paths["real_rate_mart"] = write_dataset(real_rate_mart(staged, cpi, base_month), out_root, "real_rate_mart")
     return dataset_counts(spark, paths)
 
