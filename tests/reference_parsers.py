@@ -149,7 +149,8 @@ def grid_rows(payload, start_year=2017) -> list[tuple]:
 
 def cross_rows(payload) -> list[tuple]:
     out = []
-    day = payload["fetched_at"].astimezone(dt.timezone.utc).date()
+    ts = payload["fetched_at"]
+    day = (ts.astimezone(dt.timezone.utc) if ts.tzinfo else ts).date()
     for i, cells in enumerate(page_rows(payload["body"]), start=1):
         if len(cells) < 2 or cells[0].strip().upper() not in CROSS:
             continue
