@@ -49,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="ratewise-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)
     return str(spark.sparkContext.getCheckpointDir() or configured)
 
