@@ -1,4 +1,4 @@
-"""Plain-Python reference versions of the page and document extractors.
+"""Plain-Python versions of the page and document extractors.
 
 They follow the same rules as the Spark code but use the standard library's
 HTML parser, ``json`` with exact decimals and ``datetime``, so that the two
