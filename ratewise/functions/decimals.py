@@ -10,29 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratewise import schemas
-
 
 def round_to(col: Column, scale: int, precision: int) -> Column:
     """``col`` rounded half away from zero to ``scale`` places, as ``decimal(precision, scale)``."""
     return F.round(col, scale).cast(f"decimal({precision},{scale})")
 
 
-def rate4(col: Column) -> Column:
-    """A rate rounded to 4 places as ``decimal(12,4)``."""
-    return round_to(col, 4, 12)
-
-
-def pct_change(new: Column, old: Column) -> Column:
-    """``(new - old) / old * 100`` rounded to 4 places; NULL unless ``old > 0``.
-
-    The factor 100 is applied before the division so that the only inexact
-    step is one division carried to 17 places, far below the 4th.
-    """
-    exact = (new - old) * F.lit(100) / old
-    return F.when(old > 0, round_to(exact, 4, 18)).cast(schemas.CHANGE)
-
-
 def pct_change_unrounded(new: Column, old: Column) -> Column:
     """``(new - old) / old * 100`` as a wide decimal; NULL unless ``old > 0``."""
     return F.when(old > 0, (new - old) * F.lit(100) / old)
