@@ -29,3 +29,16 @@ def test_staging_pushes_filters_and_shuffles_twice(spark, sf0001):
     assert text.count("Exchange hashpartitioning") == 2
     # The dedup aggregate combines loads before its shuffle.
     assert "partial_max_by" in text
+
+
+def test_year_filter_on_stored_mart_reaches_scan(spark, sf0001, scratch):
+    from ratewise.operators import filters
+    from ratewise.plans import marts
+    from ratewise.sources import tables
+
+    staged = marts.staged_rates(tables.fx_quotes(spark, sf0001))
+    path = marts.write_dataset(marts.trend_mart(staged), scratch, "trend_mart")
+    stored = spark.read.parquet(path)
+    text = plan(filters.year_range_filter(stored, 2020, 2026).select("rate_date", "rate"))
+    assert "PushedFilters: [IsNotNull(rate_date), GreaterThanOrEqual(rate_date,2020-01-01)" in text
+    assert "ReadSchema: struct<rate_date:date,rate:decimal(12,4)>" in text
