@@ -30,13 +30,18 @@ def _running(key: Sequence[str]) -> Window:
 
 
 def _with_running_sums(staged: DataFrame, key: Sequence[str], rate_col: str, squares: bool) -> DataFrame:
-    """Add row number, running sum of rate units and optionally of squared units."""
+    """Add row number, running sum of rate units and optionally of squared units.
+
+    Columns already present (from an earlier indicator) are reused.
+    """
     units = (F.col(rate_col) * F.lit(_UNITS)).cast("long")
-    cols = [
-        F.row_number().over(_ordered(key)).alias("_n"),
-        F.sum(units).over(_running(key)).alias("_s1"),
-    ]
-    if squares:
+    cols = []
+    if "_n" not in staged.columns:
+        cols += [
+            F.row_number().over(_ordered(key)).alias("_n"),
+            F.sum(units).over(_running(key)).alias("_s1"),
+        ]
+    if squares and "_s2" not in staged.columns:
         wide = units.cast("decimal(20,0)")
         cols.append(F.sum(wide * wide).over(_running(key)).cast("decimal(38,0)").alias("_s2"))
     return staged.select("*", *cols)
@@ -93,13 +98,18 @@ def rolling_averages(
     windows: Sequence[int] = config.AVERAGE_WINDOWS,
     key: Sequence[str] = config.SERIES_KEY,
     rate_col: str = "rate",
+    keep_sums: bool = False,
 ) -> DataFrame:
-    """Add ``avg_{n}d``: mean of the current and up to ``n - 1`` preceding rows, 4 places."""
+    """Add ``avg_{n}d``: mean of the current and up to ``n - 1`` preceding rows, 4 places.
+
+    ``keep_sums`` keeps the row number and running sum for a later indicator.
+    """
     df = _with_running_sums(staged, key, rate_col, squares=False)
     w = _ordered(key)
     df = df.select("*", *[F.lag("_s1", n).over(w).alias(f"_l{n}") for n in windows])
-    df = df.select(*staged.columns, *[_mean(n).alias(f"avg_{n}d") for n in windows])
-    return df
+    kept = [c for c in df.columns if c in ("_n", "_s1")] if keep_sums else []
+    cols = [c for c in staged.columns if c not in kept]
+    return df.select(*cols, *kept, *[_mean(n).alias(f"avg_{n}d") for n in windows])
 
 
 def period_changes(

@@ -119,7 +119,7 @@ def trend_volatility_frame(staged: DataFrame, key: Sequence[str] = config.SERIES
     Equal to joining the two marts on series and date, but both sets of
     windows share one shuffle and no join is needed.
     """
-    df = indicators.rolling_averages(staged, key=key)
+    df = indicators.rolling_averages(staged, key=key, keep_sums=True)
     df = indicators.period_changes(df, key=key)
     df = indicators.volatility_columns(df, key=key)
     df = indicators.yearly_low_high(df, key=key)
