@@ -20,6 +20,7 @@ from ratewise.llm import (
     quality_classifier,
     quality_rules,
     simhash_dedup,
+    suffix_dedup,
     url_filter,
 )
 from ratewise.sources.tables import table_path
@@ -73,6 +74,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 400 bytes and more that occur elsewhere; the rest as a hash."""
+    found = suffix_dedup.without_repeats(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_text.main_text(_table(spark, tables_dir, "pages"))
