@@ -146,7 +146,7 @@ def _window_hits(stretches: DataFrame, windows: DataFrame) -> DataFrame:
     found = placed.join(prefix, "shingle").where(start >= 0).select("stretch", "window", "size", start.alias("start"))
     words = F.split("stretch", " ")
     found = found.where(F.col("start") + F.col("size") <= F.size(words))
-    found = found.where(F.concat_ws(" ", F.slice(words, F.col("start") + 1, F.col("size"))) == F.col("window")).distinct()
+    found = found.where(F.concat_ws(" ", F.slice(words, F.greatest("start", F.lit(0)) + 1, F.col("size"))) == F.col("window")).distinct()
     owners = windows.groupBy("window").agg(F.collect_set("item_id").alias("items"))
     return found.join(owners, "window").groupBy("stretch").agg(
         F.expr("size(array_distinct(flatten(collect_list(sequence(start, start + size - 1)))))").cast("long").alias("n_hit"),
