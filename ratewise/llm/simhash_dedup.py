@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from ratewise.llm.components import connected_components
 from ratewise.llm.storage import stored
 
-#: Fingerprints that one group of values should come from, and the most before it is split.
-GROUP_TARGET, GROUP_MOST = 1000, 8000
+#: Fingerprints that one group of values should come from, and the most values in a group before it is split.
+GROUP_TARGET, GROUP_MOST = 1000, 5_000_000
 _SLICE = 1 << 15
 
 
@@ -118,8 +118,10 @@ def fingerprint_links(fps: DataFrame, max_bits: int = 4) -> DataFrame:
     dealt = distinct.select("fp", F.explode(masks).alias("mask"))
     dealt = dealt.select("fp", F.col("fp").bitwiseAND((1 << key_bits) - 1).bitwiseXOR(F.col("mask")).alias("key"))
     # A group that many similar fingerprints fill is split by a hash of the values in it.
-    large = dealt.groupBy("key").count().where(F.col("count") > GROUP_MOST)
-    large = large.select("key", F.ceil(F.col("count") / GROUP_MOST).cast("int").alias("parts"))
+    sizes = F.array(*[F.lit(len(_flips(range(64 - key_bits), radius - k))) for k in range(radius + 1)])
+    values = F.sum(sizes[F.bit_count(F.col("fp").bitwiseAND((1 << key_bits) - 1).bitwiseXOR(F.col("key")))])
+    large = dealt.groupBy("key").agg(values.alias("values")).where(F.col("values") > GROUP_MOST)
+    large = large.select("key", F.ceil(F.col("values") / GROUP_MOST).cast("int").alias("parts"))
     split = dealt.join(large, "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     split = split.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return split.groupBy("key", "parts", "part").applyInArrow(_meetings(key_bits, radius), "a bigint, b bigint").distinct()
