@@ -72,12 +72,15 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.job == "ingest":
         from ratewise.plans import ingest
+        from ratewise.sinks import versioned
 
         counts = ingest.ingest_batch(
             spark, tables.payloads(spark, args.tables), args.warehouse, tables.cpi_readings(spark, args.tables),
             mode=args.mode, skip_marts=args.skip_marts, as_of=args.as_of,
         )
-        counts.orderBy("batch_id").show(50, truncate=False)
+        path = versioned.write_version(counts, f"{args.warehouse.rstrip('/')}/run_counts")
+        print(f"Rows of each run: {path}")
+        spark.read.parquet(path).groupBy().sum("daily_rows", "monthly_rows", "cross_rows", "total_rows").show(truncate=False)
     elif args.job == "stream-ingest":
         from ratewise.streaming import ingest as stream_ingest
 

@@ -2,8 +2,8 @@
 
 Jobs that write datasets, checkpoints or merged tables put them under the
 folder that the cluster names in ``spark.checkpoint.dir``, which must be on
-shared storage. Only when it is unset (a local run or a test) is a fresh
-local folder created and set.
+shared storage. Only in a local run, where one machine does all the work, is a
+fresh local folder created and set when it is unset.
 """
 
 from __future__ import annotations
@@ -42,12 +42,15 @@ def build_session(master: str | None = None, app_name: str = "ratewise", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one is set only when none is configured."""
+    """The session's checkpoint folder; a fresh local one is set only in a local run with none configured."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return str(current)
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="ratewise-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return str(spark.sparkContext.getCheckpointDir() or configured)
