@@ -64,12 +64,14 @@ def base_month_anchor(
 
 def _real_parts(guard):
     """Exact real rate and inflation gap from the monthly sum, day count and CPI."""
-    days = F.col("days").cast("decimal(10,0)")
+    # Operands no wider than they need to be leave the quotient 16 decimals, so that rounding it to 4 is the only rounding.
+    days = F.col("days").cast("decimal(2,0)")
+    total = F.col("_sum").cast("decimal(14,4)")
     cpi = F.col("cpi_index")
     ok = (cpi > 0) & guard
     denom = days * cpi
-    real = F.col("_sum") * F.lit(100) / denom
-    gap = F.col("_sum") * (cpi - F.lit(100)) / denom
+    real = total * F.lit(100) / denom
+    gap = total * (cpi - F.lit(100)) / denom
     return (
         F.when(ok, round_to(real, 4, 12)).cast(schemas.RATE),
         F.when(ok, round_to(gap, 4, 12)).cast(schemas.RATE),
