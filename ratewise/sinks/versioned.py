@@ -36,6 +36,15 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet", **options: str
     return path
 
 
+def read_all(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The distinct rows of all committed versions at ``root``, for a dataset that grows by one version a run."""
+    fs, _ = _fs(spark, root)
+    found = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{_PREFIX}*/_SUCCESS"))
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[str(s.getPath().getParent().toString()) for s in found]).distinct()
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version under ``root``, or None."""
     fs, _ = _fs(spark, root)
