@@ -26,10 +26,10 @@ def _fx(spark, rows):
 
 
 def test_fx_rules(spark):
-    d = dt.date(2024, 1, 15)
+    d = dt.date(2022, 6, 8)
     rows = [
-        (1, 1, d, "USD/PHP", Decimal("56.4321"), "bsp_rerb", None),
-        (2, 1, d, " usd/php", Decimal("56.4321"), "bsp_rerb", None),
+        (1, 1, d, "USD/PHP", Decimal("47.0915"), "bsp_rerb", None),
+        (2, 1, d, " usd/php", Decimal("47.0915"), "bsp_rerb", None),
         (3, 1, d, "USD/PHP", Decimal("0"), "bsp_rerb", None),
         (4, 1, d, "USD/PHP", Decimal("-1"), "bsp_rerb", None),
         (5, 1, d, "USDPHP", Decimal("56"), "bsp_rerb", None),
@@ -46,18 +46,18 @@ def test_fx_rules(spark):
 
 
 def test_cross_and_cpi_rules(spark):
-    d = dt.date(2024, 1, 15)
+    d = dt.date(2022, 6, 8)
     cross = spark.createDataFrame(
-        [(1, 1, d, "eur", Decimal("61.2345"), None, None), (2, 1, d, "EURO", Decimal("1"), "x", None),
-         (3, 1, d, "YEN", Decimal("0"), "x", None)],
+        [(1, 1, d, "gbp", Decimal("68.4072"), None, None), (2, 1, d, "POUND", Decimal("1"), "x", None),
+         (3, 1, d, "FRA", Decimal("0"), "x", None)],
         schemas.CROSS_QUOTES,
     )
     out = {r.load_seq: r for r in validate.validate_cross_rates(cross).collect()}
-    assert out[1].accepted and out[1].base_currency == "EUR" and out[1].source == "bsp_table13"
+    assert out[1].accepted and out[1].base_currency == "GBP" and out[1].source == "bsp_table13"
     assert out[2].reasons == ["bad_code"] and out[3].reasons == ["bad_rate"]
     cpi = spark.createDataFrame(
-        [(dt.date(2024, 1, 1), Decimal("118.5"), Decimal("2.8"), None, None, 1),
-         (dt.date(2024, 2, 1), Decimal("118.5"), None, "psa_revised", None, 2),
+        [(dt.date(2024, 1, 1), Decimal("104.3"), Decimal("3.6"), None, None, 1),
+         (dt.date(2024, 2, 1), Decimal("104.9"), None, "psa_revised", None, 2),
          (None, Decimal("0"), Decimal("-1"), "psa_openstat", None, 3)],
         schemas.CPI_READINGS,
     )
