@@ -416,10 +416,15 @@ def streaming_upsert_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Thirty days of linear-trend forecasts per series, fitted on its newest 90 staged days."""
+    """Thirty days of forecasts per series with a 95% band, from the changes between all its quotes."""
     return forecast.rate_forecast(_staged(spark, tables_dir))
 
 
+def forecast_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contract at its series' forecast rate thirty days ahead, with the band, next to its value now."""
+    return forecast.forecast_valuation(tables.contracts(spark, tables_dir), _staged(spark, tables_dir))
+
+
 def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly additive decomposition of every staged series."""
     return seasonal.seasonal_decomposition(_staged(spark, tables_dir))
