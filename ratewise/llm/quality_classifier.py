@@ -78,7 +78,10 @@ def train(labelled: DataFrame, most_rows: int = 4000, dimensions: int = 8, epoch
     per bucket for each of these rows. Classes weigh alike. Without rows of
     both classes every score is 0.5.
     """
-    sample = labelled.where("label is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    known = labelled.where("label is not null and doc_id is not null")
+    # Ids are chosen first, so that no text is sorted or sent to one task for this.
+    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi")
 
     def counted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
