@@ -53,6 +53,7 @@ SOURCE_CROSS_PAGE = "bsp_table13"
 SOURCE_JSON = "frankfurter"
 SOURCE_FILLED = "forward_fill"
 SOURCE_CPI_OFFICIAL = "psa_openstat"
+SOURCE_CPI_ESTIMATE = "flash_estimate"
 
 # Upper bound (exclusive) on any rate after rounding; decimal(12,4) holds less.
 MAX_RATE = 10 ** 8

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise import config
-from ratewise.operators.dedup import load_order
+from ratewise.functions.decimals import round_to
+from ratewise.functions.text import is_pair, normalize_code
+from ratewise.operators.dedup import load_order, newest_load
+from ratewise.operators.monthly import monthly_average
+from ratewise.operators.series import stage_series
 
 
 def correction_log(quotes: DataFrame, key: Sequence[str] = config.SERIES_KEY) -> DataFrame:
@@ -65,3 +71,47 @@ def forward_fill_share(staged: DataFrame, key: Sequence[str] = config.SERIES_KEY
         F.min("rate_date").alias("first_date"),
         F.max(F.when(F.col("_observed"), F.col("rate_date"))).alias("last_observed_date"),
     )
+
+
+def quote_outliers(quotes: DataFrame, threshold_pct: Decimal = Decimal("1.5")) -> DataFrame:
+    """Quotes at least ``threshold_pct`` percent off the median of all feeds for the same pair and day.
+
+    Each feed counts with its newest load. Pairs are compared trimmed and in
+    upper case; monthly averages and rates that are not positive are no
+    quotes. A lone feed never strays, and of two that disagree both are listed.
+    The median is exact and counts equal rates together before the shuffle.
+    """
+    loads = quotes.where((F.col("rate") > 0) & (F.col("source") != config.SOURCE_MONTHLY_GRID))
+    loads = loads.withColumn("currency_pair", normalize_code(F.col("currency_pair"))).where(is_pair(F.col("currency_pair")))
+    newest = newest_load(loads, ["feed_id", "currency_pair", "rate_date"], ["rate", "source"])
+    middle = newest.groupBy("currency_pair", "rate_date").agg(
+        F.count("*").alias("feeds"), round_to(F.median("rate").cast("decimal(20,8)"), 5, 14).alias("median_rate")
+    )
+    off = (F.col("rate") - F.col("median_rate")) * 100
+    strayed = newest.join(middle.where("feeds > 1"), ["currency_pair", "rate_date"]).where(F.abs(off) >= F.col("median_rate") * F.lit(threshold_pct))
+    return strayed.select(
+        "feed_id", "currency_pair", "rate_date", "rate", "source", "feeds", "median_rate", round_to(off / F.col("median_rate"), 4, 24).alias("deviation_pct")
+    )
+
+
+def restated_months(
+    quotes: DataFrame,
+    reported_at: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc),
+    key: Sequence[str] = config.SERIES_KEY,
+) -> DataFrame:
+    """Months whose average rate is no longer what a report made at ``reported_at`` said.
+
+    Both averages cover the days before the report. ``reported_avg`` knows
+    only loads from before ``reported_at`` (a load without a time counts as
+    known); it is NULL where the month had no average then. The two states are
+    staged side by side in one pass over the loads.
+    """
+    as_of = reported_at.astimezone(timezone.utc).date() - timedelta(days=1)
+    known = F.col("loaded_at").isNull() | (F.col("loaded_at") < F.lit(reported_at))
+    states = quotes.withColumn("_then", F.explode(F.when(known, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
+    averages = monthly_average(stage_series(states, as_of, [*key, "_then"]), [*key, "_then"])
+    months = averages.groupBy(*key, "month").agg(
+        F.max(F.when(F.col("_then"), F.col("avg_rate"))).alias("reported_avg"), F.max(F.when(~F.col("_then"), F.col("avg_rate"))).alias("current_avg")
+    )
+    change = (F.col("current_avg") - F.col("reported_avg")) * 100 / F.col("reported_avg")
+    return months.where(~F.col("reported_avg").eqNullSafe(F.col("current_avg"))).withColumn("change_pct", round_to(change, 4, 18))

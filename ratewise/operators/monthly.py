@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ratewise import config, schemas
 from ratewise.functions.decimals import round_to
+from ratewise.functions.text import normalize_code
+from ratewise.operators.dedup import load_order
 
 
 def monthly_average(
@@ -116,3 +118,24 @@ def real_rate_frame(
         "cpi_index",
         "inflation_pct",
     )
+
+
+def cpi_differential(monthly: DataFrame, home: DataFrame, foreign: DataFrame, source: str = config.SOURCE_CPI_OFFICIAL) -> DataFrame:
+    """Monthly real exchange rate: the nominal one times foreign over home consumer prices.
+
+    It rises when foreign goods become dearer at home than home goods. Of
+    several readings of a month the newest load counts; for foreign prices, any
+    final reading comes before a flash estimate. Readings that are not positive
+    are ignored. Months without either index, and currencies whose prices
+    nobody measures, keep their row with a NULL ``real_rate``.
+    """
+    order = load_order()
+    month = F.trunc("period_date", "month").alias("month")
+    home = home.where((F.col("source") == source) & (F.col("cpi_index") > 0)).groupBy(month).agg(F.max_by("cpi_index", order).alias("home_cpi"))
+    final = F.struct((F.col("source") != config.SOURCE_CPI_ESTIMATE).alias("final"), order.alias("load"))
+    foreign = foreign.where(F.col("cpi_index") > 0).groupBy(normalize_code(F.col("currency")).alias("_currency"), month)
+    foreign = foreign.agg(F.max_by("cpi_index", final).alias("foreign_cpi"))
+    rates = monthly.withColumn("_currency", F.substring_index(normalize_code(F.col("currency_pair")), "/", 1))
+    joined = rates.join(home, "month", "left").join(foreign, ["_currency", "month"], "left")
+    real = F.col("avg_rate") * F.col("foreign_cpi") / F.col("home_cpi")
+    return joined.select("feed_id", "currency_pair", "month", "avg_rate", "foreign_cpi", "home_cpi", round_to(real, 4, 12).alias("real_rate"))

@@ -425,6 +425,35 @@ def forecast_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_valuation(tables.contracts(spark, tables_dir), _staged(spark, tables_dir))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far off the forecast was at every month's end, and how often its band held, per series and horizon."""
+    return forecast.forecast_backtest(series.observations(tables.fx_quotes(spark, tables_dir)))
+
+
+def quote_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quotes that stray from what the other feeds say for the pair and day."""
+    return audit.quote_outliers(tables.fx_quotes(spark, tables_dir))
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months whose average has changed since the report at the start of 2025."""
+    return audit.restated_months(tables.fx_quotes(spark, tables_dir))
+
+
+def cpi_differential_real_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly exchange rates adjusted for home and foreign consumer prices."""
+    foreign = tables.read_table(spark, tables_dir, "foreign_cpi_readings")
+    return monthly.cpi_differential(monthly.monthly_average(_staged(spark, tables_dir)), tables.cpi_readings(spark, tables_dir), foreign)
+
+
+def cross_rate_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored trend and volatility marts of the cross rates, side by side."""
+    paths = marts.build_cross_marts(spark, tables.cross_quotes(spark, tables_dir), run_folder(spark, "cross_marts"))
+    trend, volatility = (spark.read.parquet(paths[name]) for name in ("trend_mart", "volatility_mart"))
+    both = trend.join(volatility.drop("rate"), [*config.CROSS_SERIES_KEY, "rate_date"])
+    return both.withColumnRenamed("rate", "php_rate")
+
+
 def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly additive decomposition of every staged series."""
     return seasonal.seasonal_decomposition(_staged(spark, tables_dir))

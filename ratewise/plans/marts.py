@@ -63,6 +63,30 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     return versioned.read_current(spark, f"{root.rstrip('/')}/{name}")
 
 
+def _write_daily_marts(staged: DataFrame, out_root: str, key: Sequence[str]) -> dict[str, str]:
+    """Write the trend and volatility marts of a stored staged series; return their folders."""
+    # The windows of both share one pass over the series. The frame is persisted for
+    # the two writes; lost blocks recompute from the stored staged series.
+    daily = trend_volatility_frame(staged, key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {
+            "trend_mart": write_dataset(daily.select(*key, *TREND_COLUMNS), out_root, "trend_mart"),
+            "volatility_mart": write_dataset(daily.select(*key, *VOLATILITY_COLUMNS), out_root, "volatility_mart"),
+        }
+    finally:
+        daily.unpersist()
+
+
+def build_cross_marts(spark: SparkSession, quotes: DataFrame, out_root: str, as_of: date = config.DEFAULT_AS_OF) -> dict[str, str]:
+    """Write the staged cross rates and their trend and volatility marts under ``out_root``; return their folders.
+
+    The marts have the columns of the daily-rate marts, with ``php_rate`` as ``rate``.
+    """
+    staged = stage_series(quotes, as_of, config.CROSS_SERIES_KEY, "php_rate").withColumnRenamed("php_rate", "rate")
+    path = write_dataset(staged, out_root, "staged_rates")
+    return {"staged_rates": path} | _write_daily_marts(spark.read.parquet(path), out_root, config.CROSS_SERIES_KEY)
+
+
 def build_marts(
     spark: SparkSession,
     quotes: DataFrame,
@@ -82,17 +106,7 @@ def build_marts(
     staged_path = write_dataset(staged_rates(quotes, as_of), out_root, "staged_rates")
     staged = spark.read.parquet(staged_path)
     paths = {"staged_rates": staged_path}
-    # Trend and volatility windows share one pass over the series; the frame
-    # is persisted for the two mart writes (lost blocks recompute from the
-    # stored staged series).
-    daily = trend_volatility_frame(staged).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths["trend_mart"] = write_dataset(daily.select(*config.SERIES_KEY, *TREND_COLUMNS), out_root, "trend_mart")
-        paths["volatility_mart"] = write_dataset(
-            daily.select(*config.SERIES_KEY, *VOLATILITY_COLUMNS), out_root, "volatility_mart"
-        )
-    finally:
-        daily.unpersist()
+    paths |= _write_daily_marts(staged, out_root, config.SERIES_KEY)
     paths["real_rate_mart"] = write_dataset(real_rate_mart(staged, cpi, base_month), out_root, "real_rate_mart")
     return dataset_counts(spark, paths)
 
@@ -111,8 +125,6 @@ def dataset_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-
-
 def trend_volatility_frame(staged: DataFrame, key: Sequence[str] = config.SERIES_KEY) -> DataFrame:
     """Trend and volatility columns of every staged day in one pass.
 

@@ -216,3 +216,25 @@ SELECT f.feed_id, f.currency_pair, f.rate_date, f.rate AS first_rate, l.rate AS
        f.loads, f.distinct_rates, f.loaded_at AS first_loaded_at, l.loaded_at AS last_loaded_at
 FROM ordered f JOIN ordered l USING (feed_id, currency_pair, rate_date)
 WHERE f.first_rn = 1 AND l.last_rn = 1 AND f.distinct_rates >= 2"""
+
+# The daily-rate marts' statement, over cross rates under the daily-rate table's names.
+CROSS_RATE_MARTS_SQL = f"""
+WITH fx_quotes AS (SELECT * RENAME (base_currency AS currency_pair, php_rate AS rate) FROM cross_quotes)
+SELECT * RENAME (currency_pair AS base_currency, rate AS php_rate) FROM ({TREND_VOLATILITY_JOIN_SQL})"""
+
+# Real exchange rate from the newest home and foreign price index of each month.
+CPI_DIFFERENTIAL_SQL = f"""
+WITH home AS (
+  SELECT date_trunc('month', period_date) AS month, cpi_index AS home_cpi FROM cpi_readings
+  WHERE source = 'psa_openstat' AND cpi_index > 0
+  QUALIFY row_number() OVER (PARTITION BY date_trunc('month', period_date) ORDER BY loaded_at DESC NULLS LAST, load_seq DESC) = 1
+), away AS (
+  SELECT upper(trim(currency)) AS code, date_trunc('month', period_date) AS month, cpi_index AS foreign_cpi FROM foreign_cpi_readings
+  WHERE cpi_index > 0
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(currency)), date_trunc('month', period_date)
+    ORDER BY source <> 'flash_estimate' DESC, loaded_at DESC NULLS LAST, load_seq DESC) = 1
+)
+SELECT feed_id, currency_pair, m.month, avg_rate, foreign_cpi, home_cpi,
+       CAST({_div("CAST(CAST(avg_rate AS DECIMAL(38,8)) * 100000000 AS HUGEINT) * CAST(foreign_cpi * 10000 AS HUGEINT)", "CAST(home_cpi * 10000 AS HUGEINT) * 10000")} / 10000.0 AS DECIMAL(12,4)) AS real_rate
+FROM ({MONTHLY_AVERAGE_SQL}) m LEFT JOIN home ON home.month = m.month
+LEFT JOIN away ON away.month = m.month AND code = upper(trim(split_part(currency_pair, '/', 1)))"""

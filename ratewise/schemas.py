@@ -39,6 +39,15 @@ CPI_READINGS = T.StructType([
     T.StructField("load_seq", T.LongType()),
 ])
 
+FOREIGN_CPI_READINGS = T.StructType([
+    T.StructField("period_date", T.DateType()),
+    T.StructField("currency", T.StringType()),
+    T.StructField("cpi_index", CPI_INDEX),
+    T.StructField("source", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("load_seq", T.LongType()),
+])
+
 CONTRACTS = T.StructType([
     T.StructField("contract_id", T.LongType()),
     T.StructField("feed_id", T.LongType()),
@@ -60,6 +69,7 @@ TABLES = {
     "fx_quotes": FX_QUOTES,
     "cross_quotes": CROSS_QUOTES,
     "cpi_readings": CPI_READINGS,
+    "foreign_cpi_readings": FOREIGN_CPI_READINGS,
     "contracts": CONTRACTS,
     "payloads": PAYLOADS,
 }

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 COLUMNS = ("payload_id", "batch_id", "feed_id", "currency_pair", "rate_date", "rate", "source")
 RUN_KEY = ["batch_id", "feed_id", "currency_pair"]
@@ -14,6 +15,7 @@ def source_fallback(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     The choice is per run and series, not per date: a fallback quote for
     another date is dropped too when the run has a primary quote.
     """
-    p = primary.select(*COLUMNS)
-    extra = fallback.select(*COLUMNS).join(p.select(*RUN_KEY), RUN_KEY, "left_anti")
-    return p.unionByName(extra)
+    both = primary.select(*COLUMNS, F.lit(True).alias("_primary")).unionByName(fallback.select(*COLUMNS, F.lit(False).alias("_primary")))
+    # One window over both sides, so that the primary pages are parsed once. A run holds few quotes.
+    answered = F.max("_primary").over(Window.partitionBy(*RUN_KEY))
+    return both.withColumn("_answered", answered).where(F.col("_primary") | ~F.col("_answered")).select(*COLUMNS)

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLE_NAMES = ("fx_quotes", "cross_quotes", "cpi_readings", "contracts", "payloads")
+TABLE_NAMES = ("fx_quotes", "cross_quotes", "cpi_readings", "foreign_cpi_readings", "contracts", "payloads")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
