@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.storage import stored
-from ratewise.llm.text_arrays import BLOCK_BYTES, mixed
+from ratewise.llm.text_arrays import mixed
 
 UNKNOWN = "und"
 SIZES = (2, 3, 4)
 LOOKUPS = 3
+#: Characters handled at a time; each takes some 250 bytes while its n-grams are looked up.
+_BLOCK_CHARS = 1 << 17
 
 
 def _letter_table() -> np.ndarray:
@@ -71,7 +73,7 @@ def _blocks(texts: list[str]) -> Iterator[list[str]]:
     """Runs of texts of together at most a block's characters, or one text."""
     some, size = [], 0
     for t in texts:
-        if some and size + len(t) > BLOCK_BYTES // 2:
+        if some and size + len(t) > _BLOCK_CHARS:
             yield some
             some, size = [], 0
         some.append(t)
