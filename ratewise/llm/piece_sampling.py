@@ -28,7 +28,7 @@ from ratewise.llm.text_arrays import mixed
 #: Spaces with the word after them, or one line break.
 _UNITS = re.compile(r"\n| *[^ \n]+| +")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_CHARS = 1_500_000
+_BLOCK_CHARS = 750_000
 _TABLE_BITS = 19
 
 
