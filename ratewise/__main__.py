@@ -3,6 +3,7 @@
 Jobs:
 
 * ``ingest``       batch ingest of landed payloads into a warehouse (``--mode``, ``--skip-marts``)
+* ``refresh``      take in new payload files, rebuild and check the marts, write the report, print alerts
 * ``stream-ingest`` ingest payload files as they land (checkpointed, processes what is there and stops)
 * ``backfill``     merge history JSON rates into the warehouse's daily-rate table
 * ``build-marts``  rebuild the staged series and marts from raw quote loads
@@ -36,6 +37,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--skip-marts", action="store_true")
     ingest.add_argument("--as-of", type=_date, default=config.DEFAULT_AS_OF)
 
+    again = sub.add_parser("refresh", help="from newly landed payload files to a published report")
+    again.add_argument("--landing", required=True)
+    again.add_argument("--tables", required=True, help="folder holding cpi_readings.parquet")
+    again.add_argument("--warehouse", required=True)
+    again.add_argument("--as-of", type=_date, default=config.DEFAULT_AS_OF)
+    again.add_argument("--threshold", type=float, default=None, help="daily change, in percent, that calls for an alert")
+
     stream = sub.add_parser("stream-ingest", help="ingest payload files as they land")
     stream.add_argument("--landing", required=True)
     stream.add_argument("--warehouse", required=True)
@@ -81,6 +89,16 @@ def main(argv: list[str] | None = None) -> None:
         path = versioned.write_version(counts, f"{args.warehouse.rstrip('/')}/run_counts")
         print(f"Rows of each run: {path}")
         spark.read.parquet(path).groupBy().sum("daily_rows", "monthly_rows", "cross_rows", "total_rows").show(truncate=False)
+    elif args.job == "refresh":
+        from ratewise.plans import refresh
+        from ratewise.sinks import versioned
+
+        figures = refresh.scheduled_refresh(
+            spark, args.landing, args.warehouse, tables.cpi_readings(spark, args.tables), args.as_of, args.threshold
+        )
+        path = versioned.write_version(figures, f"{args.warehouse.rstrip('/')}/latest_figures")
+        alerts = spark.read.parquet(path).where("triggered").count()
+        print(f"Newest figures of each series: {path}; series with an alert: {alerts}")
     elif args.job == "stream-ingest":
         from ratewise.streaming import ingest as stream_ingest
 

@@ -18,10 +18,10 @@ from ratewise import config
 from ratewise.operators import (
     alerts, audit, dedup, filters, forecast, indicators, monthly, quality, reports, seasonal, series, validate,
 )
-from ratewise.plans import dashboard, export, ingest, marts
+from ratewise.plans import dashboard, export, ingest, marts, refresh
 from ratewise.session import run_folder
 from ratewise.sinks import conform, upserts
-from ratewise.sources import documents, fallback, pages, rejections, tables
+from ratewise.sources import documents, fallback, pages, rejections, run_report, tables
 from ratewise.streaming import ingest as stream_ingest
 from ratewise.streaming import quotes as stream_quotes
 
@@ -457,3 +457,15 @@ def cross_rate_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly additive decomposition of every staged series."""
     return seasonal.seasonal_decomposition(_staged(spark, tables_dir))
+
+
+def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracted, merged and rejected records of every ingest run and payload kind."""
+    return run_report.ingest_run_report(tables.payloads(spark, tables_dir))
+
+
+def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A whole scheduled run over the payload table into an empty warehouse; each series' newest figures and alert."""
+    return refresh.scheduled_refresh(
+        spark, tables_dir, run_folder(spark, "refresh"), tables.cpi_readings(spark, tables_dir), file_pattern="payloads.parquet"
+    )
