@@ -20,7 +20,7 @@ from ratewise.operators import (
 )
 from ratewise.plans import dashboard, export, ingest, marts, refresh
 from ratewise.session import run_folder
-from ratewise.sinks import conform, upserts
+from ratewise.sinks import conform, upserts, verdicts
 from ratewise.sources import documents, fallback, pages, rejections, run_report, tables
 from ratewise.streaming import ingest as stream_ingest
 from ratewise.streaming import quotes as stream_quotes
@@ -232,18 +232,21 @@ def correction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw daily-quote row with its verdict and reasons."""
-    return validate.validate_fx_rates(tables.fx_quotes(spark, tables_dir))
+    """Every raw daily-quote row with its verdict and reasons; accepted and rejected rows are stored apart."""
+    checked = validate.validate_fx_rates(tables.fx_quotes(spark, tables_dir))
+    return verdicts.keep_apart(checked, run_folder(spark, "validated_fx_rates"))
 
 
 def validate_cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw cross-rate row with its verdict and reasons."""
-    return validate.validate_cross_rates(tables.cross_quotes(spark, tables_dir))
+    """Every raw cross-rate row with its verdict and reasons; accepted and rejected rows are stored apart."""
+    checked = validate.validate_cross_rates(tables.cross_quotes(spark, tables_dir))
+    return verdicts.keep_apart(checked, run_folder(spark, "validated_cross_rates"))
 
 
 def validate_cpi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every CPI row with its verdict and reasons."""
-    return validate.validate_cpi(tables.cpi_readings(spark, tables_dir))
+    """Every CPI row with its verdict and reasons; accepted and rejected rows are stored apart."""
+    checked = validate.validate_cpi(tables.cpi_readings(spark, tables_dir))
+    return verdicts.keep_apart(checked, run_folder(spark, "validated_cpi"))
 
 
 def html_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,8 +315,9 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored trend mart read back in series and date order."""
-    stored = marts.read_dataset(spark, _built_marts(spark, tables_dir), "trend_mart")
-    return stored.orderBy(*KEY, "rate_date")
+    root = run_folder(spark, "mart_scan")
+    marts.write_dataset(marts.trend_mart(_staged(spark, tables_dir)), root, "trend_mart")
+    return marts.mart_scan(spark, root, "trend_mart")
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,8 +332,10 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged pairs and volatility regimes outside their allowed lists."""
-    ds = _stored_datasets(spark, _built_marts(spark, tables_dir))
-    return quality.check_accepted_values(ds["staged_rates"], ds["volatility_mart"])
+    staged = staged_rates(spark, tables_dir)
+    marts_root = run_folder(spark, "accepted_values")
+    marts.write_dataset(marts.volatility_mart(staged), marts_root, "volatility_mart")
+    return quality.check_accepted_values(staged, marts.read_dataset(spark, marts_root, "volatility_mart"))
 
 
 def mart_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,11 @@ def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     return versioned.read_current(spark, f"{root.rstrip('/')}/{name}")
 
 
+def mart_scan(spark: SparkSession, root: str, name: str, key: Sequence[str] = config.SERIES_KEY) -> DataFrame:
+    """The stored mart ``name`` in series order, then by month for the real-rate mart and by date for the others."""
+    return read_dataset(spark, root, name).orderBy(*key, "month" if name == "real_rate_mart" else "rate_date")
+
+
 def _write_daily_marts(staged: DataFrame, out_root: str, key: Sequence[str]) -> dict[str, str]:
     """Write the trend and volatility marts of a stored staged series; return their folders."""
     # The windows of both share one pass over the series. The frame is persisted for
