@@ -185,6 +185,19 @@ def test_lines_shared_by_many_sites_go(make_docs):
     assert all(out[200 + k]["n_removed"] == 0 for k in range(9))
 
 
+def test_short_texts_lose_long_shared_lines(make_docs):
+    notice = "This long notice stands below every page of every site, however short the page above it is."
+    rows = [(k, f"Short {k}.\n{notice}", "en", f"site{k}") for k in range(12)]
+    rows += [(20 + k, f"On two sites.\n{notice}", "en", f"site{k}") for k in range(2)]
+    rows += [(30, f"{notice}\n", "en", "site1"), (31, f"{notice}\n", "en", "site1")]
+    rows += [(40 + k, f"{notice}\n{notice}", "en", f"site{k}") for k in range(2)]
+    out = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_shared_lines(make_docs(rows)).collect()}
+    assert all(out[k] == (f"Short {k}.", 1) for k in range(12))
+    assert out[20] == out[21] == ("On two sites.", 1)
+    assert out[30] == out[31] == ("", 1)
+    assert out[40] == out[41] == (f"{notice}\n{notice}", 0)
+
+
 def page_prose(k):
     return f"Page {k} has words of its own, and quite enough of them to be longer than any notice below it."
 
