@@ -113,7 +113,7 @@ def _stretches(docs: DataFrame, table: np.ndarray, shortest: dict[int, int]) ->
                 starts, ends, firsts = word_spans(data != 32, block.starts)
                 counts.append(np.diff(firsts))
                 own: list[list[str]] = [[] for _ in block.starts]
-                a, b, _ = word_spans(covered(data, starts, ends, firsts), np.minimum(firsts[:-1], max(0, len(starts) - 1)))
+                a, b, _ = word_spans(covered(data, starts, ends, firsts), firsts[:-1])
                 for x, y, row in zip(a, b, np.searchsorted(firsts, a, side="right") - 1):
                     own[row].append(b" ".join(data[starts[x] : ends[y - 1]].tobytes().split()).decode("utf-8", "replace"))
                 found += own

@@ -142,6 +142,14 @@ def test_benchmark_overlap_equals_a_plain_search(spark, make_docs, odd_docs):
     assert rows_of(got) == plain_overlap([(r["doc_id"], r["text"]) for r in docs.collect()], items)
 
 
+def test_a_window_at_the_end_counts_before_texts_without_words(spark, make_docs):
+    item = " ".join(words(1, 13))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for last in (None, "", "..."):
+        docs = make_docs([(1, item), (2, last)]).coalesce(1)
+        assert rows_of(decontaminate.benchmark_overlap(docs, items)) == [(1, 13, 13, ["1"], True), (2, 0, 0, [], False)]
+
+
 # --- repeated passages -------------------------------------------------------
 
 
