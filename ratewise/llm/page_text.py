@@ -3,9 +3,11 @@
 A site's pages carry the same menus and notices around different articles. The
 pages of a host are ordered by path, each is laid beside the next, their text
 lines are aligned by longest common subsequence, and what both have is the
-site's and not the page's. Markup says the rest: elements that never hold
-prose are left out, and where a page marks its article, only that is taken,
-and of the lines in it only those that are links can be the site's.
+site's and not the page's. Pages with the same main lines are copies, which
+say nothing about each other: they share what their other neighbours tell.
+Markup says the rest: elements that never hold prose are left out, and where a
+page marks its article, only that is taken, and of the lines in it only those
+that are links can be the site's.
 """
 
 from __future__ import annotations
@@ -124,56 +126,60 @@ def shared_places(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Per page its line hashes, and the places of main lines that would go if the site shared them."""
+    """Per page its line hashes, the places of main lines that would go if the site shared them, and a hash of host and main lines, ``main``."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            hashes, unsure = [], []
-            for page in part.column(3):
+            hashes, unsure, mains = [], [], []
+            for host, page in zip(part.column(1), part.column(3)):
                 lines = page_lines(page.as_py())
+                main = _main(lines)
                 hashes.append([xxhash.xxh64_intdigest(t[0].encode("utf-8", "surrogatepass")) - (1 << 63) for t in lines])
-                unsure.append([i for i in _main(lines) if not lines[i][2] or lines[i][3]])
+                unsure.append([i for i in main if not lines[i][2] or lines[i][3]])
+                mains.append(xxhash.xxh64_intdigest("\n".join([host.as_py() or "", *(lines[i][0] for i in main)]).encode("utf-8", "surrogatepass")) - (1 << 63))
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:3], pa.array(hashes, pa.list_(pa.int64())), pa.array(unsure, pa.list_(pa.int32()))], ["page_id", "host", "path", "lines", "unsure"]
+                [*part.columns[:3], pa.array(hashes, pa.list_(pa.int64())), pa.array(unsure, pa.list_(pa.int32())), pa.array(mains, pa.int64())],
+                ["page_id", "host", "path", "lines", "unsure", "main"],
             )
 
     host, path = host_and_path(F.col("url"))
     kind = pages.schema["page_id"].dataType.simpleString()
     columns = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
-    return columns.mapInArrow(batches, f"page_id {kind}, host string, path string, lines array<bigint>, unsure array<int>")
+    return columns.mapInArrow(batches, f"page_id {kind}, host string, path string, lines array<bigint>, unsure array<int>, main bigint")
 
 
 def _site_lines(pages: DataFrame) -> DataFrame:
-    """``page_id`` and the hashes of its unsure lines that the page before or after it on the host has too.
+    """``page_id`` and the hashes of its unsure lines that the nearest other page before or after it, or a copy of it, on the host has too.
 
     Pages are ordered over all partitions and numbered, and each is joined to
     the number after its own, so that a host with very many pages is spread out.
     """
-    ordered = _outlines(pages).repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    # Ordering reads its input twice, so the pages are parsed before it.
+    ordered = stored(_outlines(pages), "page-text").repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
     ordered = stored(ordered.withColumn("number", F.monotonically_increasing_id()), "page-text")
     # Numbers run on within a partition; the last of each is followed by the first of the next, one row for each partition.
     ends = ordered.groupBy(F.shiftright("number", 33).alias("p")).agg(F.min("number").alias("a"), F.max("number").alias("b")).orderBy("p").collect()
     jumps = pages.sparkSession.createDataFrame([(one["b"], two["a"]) for one, two in zip(ends, ends[1:])], "number bigint, jump bigint")
     follows = F.coalesce("jump", F.col("number") + 1)
-    after = ordered.select(F.col("number").alias("next"), F.col("host").alias("next_host"), F.struct("page_id", "lines", "unsure").alias("second"))
-    pairs = ordered.join(F.broadcast(jumps), "number", "left").select("host", follows.alias("next"), F.struct("page_id", "lines", "unsure").alias("first")).join(after, "next")
-    pairs = pairs.where("host = next_host and (size(first.unsure) > 0 or size(second.unsure) > 0)").select("first", "second")
+    after = ordered.select(F.col("number").alias("next"), F.col("host").alias("next_host"), F.struct("main", "lines", "unsure").alias("second"))
+    pairs = ordered.join(F.broadcast(jumps), "number", "left").select("host", follows.alias("next"), F.struct("main", "lines", "unsure").alias("first")).join(after, "next")
+    pairs = pairs.where("host = next_host and first.main != second.main and (size(first.unsure) > 0 or size(second.unsure) > 0)").select("first", "second")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            ids, lines = [], []
+            mains, lines = [], []
             for one, two in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                 places = shared_places(np.array(one["lines"], np.int64), np.array(two["lines"], np.int64))
                 for page, own in ((one, places[0]), (two, places[1])):
                     gone = sorted(set(own.tolist()).intersection(page["unsure"]))
                     if gone:
-                        ids.append(page["page_id"])
+                        mains.append(page["main"])
                         lines.append([page["lines"][i] for i in gone])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, part.column(0).type.field(0).type), pa.array(lines, pa.list_(pa.int64()))], ["page_id", "site_lines"])
+            yield pa.RecordBatch.from_arrays([pa.array(mains, pa.int64()), pa.array(lines, pa.list_(pa.int64()))], ["main", "site_lines"])
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    found = pairs.mapInArrow(batches, f"page_id {kind}, site_lines array<bigint>")
-    return found.groupBy("page_id").agg(F.array_distinct(F.flatten(F.collect_list("site_lines"))).alias("site_lines"))
+    found = pairs.mapInArrow(batches, "main bigint, site_lines array<bigint>")
+    found = found.groupBy("main").agg(F.array_distinct(F.flatten(F.collect_list("site_lines"))).alias("site_lines"))
+    return ordered.select("page_id", "main").join(found, "main").groupBy("page_id").agg(F.array_distinct(F.flatten(F.collect_list("site_lines"))).alias("site_lines"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:

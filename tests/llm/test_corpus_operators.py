@@ -340,6 +340,16 @@ def test_main_text(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in out.collect())
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    menu = "<div>Start</div><div>Contact</div>"
+    pages = [(k, f"http://a.org/{k}", f"{menu}<p>The same page.</p><p>Under several addresses.</p>") for k in (1, 2, 2, 3)]
+    pages += [(4, "http://a.org/4", f"{menu}<p>Another page.</p>")]
+    pages += [(k, "http://b.org/", f"{menu}<p>Nothing else here.</p>") for k in (5, 6)]
+    got = rows_of(page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).select("page_id", "text"))
+    copied, alone = "The same page.\nUnder several addresses.", "Start\nContact\nNothing else here."
+    assert got == [(1, copied), (2, copied), (2, copied), (3, copied), (4, "Another page."), (5, alone), (6, alone)]
+
+
 def test_shared_places_form_a_longest_common_subsequence():
     a, b = page_text.shared_places(np.array([1, 2, 3, 9, 4, 1]), np.array([7, 1, 3, 2, 4, 8]))
     assert len(a) == 3 and list(a) == sorted(a) and list(b) == sorted(b)
