@@ -34,8 +34,9 @@ _MARKUP = re.compile(
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _APART = frozenset("nav header footer aside form button select dialog menu".split())
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-#: Words in the class, id or role of elements around the main text.
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Words in the class, id or role of elements around the main text. In a class or id they may also tell of the
+#: layout ("has-sidebar"), so there they say nothing about an article or an element that holds one.
 _APART_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu nav navbar navigation"
     " newsletter notice notices pagination popup promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
@@ -49,14 +50,20 @@ def page_lines(page: str | None) -> list[tuple[str, bool, bool, bool]]:
     text: list[str] = []
     linked = plain = 0
     apart, article = 0, 0
-    #: Open elements: name, whether it stands apart, whether it is an article.
-    opened: list[tuple[str, bool, bool]] = []
+    #: Open elements: name, whether it stands apart by name or role, whether it does by class or id, whether it is an article.
+    opened: list[tuple[str, bool, bool, bool]] = []
+    #: Open elements apart by class or id, as numbers; those of each line; and those that turn out to hold an article.
+    named: list[int] = []
+    around: list[tuple[int, ...]] = []
+    holders: set[int] = set()
+    count = 0
 
     def close_line() -> None:
         nonlocal linked, plain
         line = _SPACE.sub(" ", "".join(text)).strip()
         if line:
             lines.append((line, apart > 0, article > 0, linked > plain))
+            around.append(tuple(named))
         text.clear()
         linked = plain = 0
 
@@ -82,21 +89,29 @@ def page_lines(page: str | None) -> list[tuple[str, bool, bool, bool]]:
         if name in _VOID:
             continue
         if not m[2]:
-            words = {w for n in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(n).lower())} if m[4] else set()
-            aside = name in _APART or (name not in ("html", "body") and bool(words & _APART_NAMES))
+            marks = {n[0].lower() == "role" for n in _NAMES.findall(m[4]) if not _APART_NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(n[1:]).lower()))} if m[4] else ()
+            aside = name in _APART or (name not in ("html", "body") and True in marks)
             main = name in ("article", "main") and not aside
+            by_class = name not in ("html", "body", "article", "main") and False in marks
             if not m[4].endswith("/"):
-                opened.append((name, aside, main))
+                opened.append((name, aside, by_class, main))
                 apart, article = apart + aside, article + main
+                if by_class:
+                    count += 1
+                    named.append(count)
+                if main and not apart:
+                    holders.update(named)
         elif any(e[0] == name for e in opened):
             while True:
-                last, aside, main = opened.pop()
+                last, aside, by_class, main = opened.pop()
                 apart, article = apart - aside, article - main
+                if by_class:
+                    named.pop()
                 if last == name:
                     break
     add(page[at:])
     close_line()
-    return lines
+    return [(line, aside or not holders.issuperset(names), main, links) for (line, aside, main, links), names in zip(lines, around)]
 
 
 def _main(lines: list[tuple[str, bool, bool, bool]]) -> list[int]:

@@ -350,6 +350,17 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == [(1, copied), (2, copied), (2, copied), (3, copied), (4, "Another page."), (5, alone), (6, alone)]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='has-sidebar'><article>Text</article><div class='sidebar'>Other</div></div>",
+    "<article class='post no-comments'>Text<div class='share'>Share</div></article>",
+    "<div id='menu-left'><main id='page-with-banner'><p>Text</p></main></div><div class='menu'>Home</div>",
+    "<div class='ad'><aside><article>Buy</article></aside></div><p>Text</p>",
+])
+def test_a_class_does_not_drop_an_article(page):
+    lines = page_text.page_lines(page)
+    assert [lines[i][0] for i in page_text._main(lines)] == ["Text"]
+
+
 def test_shared_places_form_a_longest_common_subsequence():
     a, b = page_text.shared_places(np.array([1, 2, 3, 9, 4, 1]), np.array([7, 1, 3, 2, 4, 8]))
     assert len(a) == 3 and list(a) == sorted(a) and list(b) == sorted(b)
