@@ -1,9 +1,9 @@
 """Language identification with n-gram filters that answer for all languages at once.
 
 Each language has a Bloom filter of the character n-grams usual in it. The
-filters are kept in slices: one table whose entry at a hash position has a bit
-for every language, so that a few look-ups joined by AND tell all languages
-that have an n-gram. A text's n-grams are counted per language, the counts are
+filters are kept in slices: a table whose entry at a hash position has a bit
+for each of 64 languages, so that a few look-ups joined by AND tell all of them
+that have an n-gram. More languages take more tables. A text's n-grams are counted per language, the counts are
 corrected for the filter's chance hits, and the highest wins.
 """
 
@@ -24,6 +24,8 @@ from ratewise.llm.text_arrays import mixed
 UNKNOWN = "und"
 SIZES = (2, 3, 4)
 LOOKUPS = 3
+#: Languages that share a table: the bits of an entry.
+TABLE_LANGUAGES = 64
 #: Characters handled at a time; each takes some 250 bytes while its n-grams are looked up.
 _BLOCK_CHARS = 1 << 17
 
@@ -89,26 +91,33 @@ def _positions(hashes: np.ndarray, bits: int) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``table`` has one entry per position with a bit for each of ``languages``."""
+    """Each row of ``tables`` has one entry per position with a bit for each of the next 64 ``languages``."""
 
     languages: list[str]
-    table: np.ndarray
+    tables: np.ndarray
 
     def __post_init__(self) -> None:
-        self.bits = int(len(self.table)).bit_length() - 1
-        each = [((self.table >> np.uint64(k)) & np.uint64(1)).mean() for k in range(len(self.languages))]
+        self.bits = int(self.tables.shape[1]).bit_length() - 1
+        each = [self._has(self.tables[k // TABLE_LANGUAGES], k).mean() for k in range(len(self.languages))]
         self.chance = np.array(each) ** LOOKUPS
 
+    @staticmethod
+    def _has(entries: np.ndarray, k: int) -> np.ndarray:
+        return (entries >> np.uint64(k % TABLE_LANGUAGES)) & np.uint64(1)
+
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Each text's language, and the share of its n-grams that are usual in it."""
         names, scores = [], []
         for some in _blocks(texts):
             hashes, row, has = _ngrams(some)
-            masks = np.full(len(hashes), np.uint64(0xFFFFFFFFFFFFFFFF))
-            for at in _positions(hashes, self.bits):
-                masks &= self.table[at]
             total = np.maximum(1, np.bincount(row, minlength=len(some)))[: len(some)]
-            share = np.stack([np.bincount(row, (masks >> np.uint64(k)) & np.uint64(1), len(some))[: len(some)] / total for k in range(len(self.languages))] or [np.zeros(len(some))])
+            share = np.zeros((max(1, len(self.languages)), len(some)))
+            for first, table in zip(range(0, len(self.languages), TABLE_LANGUAGES), self.tables):
+                masks = np.full(len(hashes), np.uint64(0xFFFFFFFFFFFFFFFF))
+                for at in _positions(hashes, self.bits):
+                    masks &= table[at]
+                for k in range(first, min(first + TABLE_LANGUAGES, len(self.languages))):
+                    share[k] = np.bincount(row, self._has(masks, k), len(some))[: len(some)] / total
             if self.languages:
                 share = np.clip((share - self.chance[:, None]) / (1 - self.chance[:, None]), 0, 1)
             best = share.argmax(axis=0)
@@ -119,7 +128,7 @@ class LanguageFilters:
 
 
 def train_filters(labelled: DataFrame, docs_per_language: int = 3000, ngrams_per_language: int = 20000, least_share: float = 0.02, table_bits: int = 19) -> LanguageFilters:
-    """Filters learned from ``text`` and ``lang``, for up to 64 languages (the most frequent ones).
+    """Filters learned from ``text`` and ``lang``, for every language that occurs.
 
     Training takes at most ``docs_per_language`` whole documents of each
     language, chosen by a hash of their text, and keeps the n-grams that occur
@@ -128,15 +137,15 @@ def train_filters(labelled: DataFrame, docs_per_language: int = 3000, ngrams_per
     number of languages times ``ngrams_per_language``.
     """
     clean = labelled.where("lang is not null and text is not null").select("lang", "text")
-    counts = [r for r in clean.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()]
+    counts = [r for r in clean.groupBy("lang").count().collect()]
     languages = sorted(r["lang"] for r in counts)
-    table = np.zeros(1 << table_bits, np.uint64)
+    tables = np.zeros((-(-len(languages) // TABLE_LANGUAGES), 1 << table_bits), np.uint64)
     if not languages:
-        return LanguageFilters([], table)
+        return LanguageFilters([], tables)
     # A share somewhat above the wanted number, by hash of the text, so that copies count once and no sort is needed.
     size = {r["lang"]: r["count"] for r in counts}
     wanted = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, docs_per_language / size[lang]))])
-    sample = clean.where(F.col("lang").isin(languages)).where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < wanted[F.col("lang")] * (1 << 20))
+    sample = clean.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < wanted[F.col("lang")] * (1 << 20))
     kind = "lang string, ngram bigint, docs bigint"
 
     def ngrams(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +167,12 @@ def train_filters(labelled: DataFrame, docs_per_language: int = 3000, ngrams_per
     usual = sample.mapInArrow(ngrams, kind).groupBy("lang", "ngram").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least[F.col("lang")])
     ranked = usual.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("docs"), "ngram")))
     rows = ranked.where(F.col("rank") <= ngrams_per_language).select("lang", "ngram").toArrow().to_pandas()
-    for k, lang in enumerate(languages):
-        hashes = rows.loc[rows["lang"] == lang, "ngram"].to_numpy().view(np.uint64)
-        for at in _positions(hashes, table_bits):
-            table[at] |= np.uint64(1 << k)
-    return LanguageFilters(languages, table)
+    places = {lang: k for k, lang in enumerate(languages)}
+    for lang, own in rows.groupby("lang")["ngram"]:
+        table, k = divmod(places[lang], TABLE_LANGUAGES)
+        for at in _positions(own.to_numpy().view(np.uint64), table_bits):
+            tables[table, at] |= np.uint64(1 << k)
+    return LanguageFilters(languages, tables)
 
 
 def language_of(text: Column, filters: LanguageFilters) -> Column:

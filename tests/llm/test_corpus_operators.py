@@ -274,6 +274,18 @@ def test_languages_of_held_out_texts(make_docs, odd_docs):
     assert all((r["p"]["lang_pred"] == "und") == (not any(c.isalpha() for c in r["text"] or "")) and 0 <= r["p"]["score"] <= 1 for r in odd)
 
 
+def test_more_languages_than_a_table_has_bits(make_docs):
+    def text(lang, seed):
+        rng = random.Random(f"{lang} {seed}")
+        letters = [chr(0x4E00 + 10 * lang + k) for k in range(10)]
+        return " ".join("".join(rng.choices(letters, k=3)) for _ in range(40))
+
+    # The last languages are the rarest.
+    filters = language_id.train_filters(make_docs([(k, text(lang, k), f"l{lang}") for lang in range(130) for k in range(6 if lang < 64 else 4)]))
+    names, scores = filters.predict([text(lang, 100) for lang in range(130)])
+    assert names == [f"l{lang}" for lang in range(130)] and scores.min() > 0.5
+
+
 def test_quality_of_held_out_texts(make_docs, odd_docs):
     def rows(start, n):
         good = [(k, invented("aa", k), 1) for k in range(start, start + n)]
