@@ -21,8 +21,10 @@ from ratewise.llm import (
     quality_rules,
     simhash_dedup,
     suffix_dedup,
+    token_files,
     url_filter,
 )
+from ratewise.session import run_folder
 from ratewise.sources.tables import table_path
 
 URL_RULES = [
@@ -111,3 +113,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near duplicates."""
     return simhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place and checksum in binary token files, read back from them."""
+    folder = run_folder(spark, "token-ids")
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), folder)
+    read = token_files.read_token_files(spark, folder)
+    found = read.select("doc_id", "place", "first", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    starts = token_files.file_starts(spark, folder)
+    return found.join(starts, "place").select("doc_id", (F.col("start") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")
