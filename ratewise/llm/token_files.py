@@ -12,12 +12,12 @@ that it knows, and only those of finished tasks appear.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import os
 import re
 import struct
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +26,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.storage import stored
-
 #: Magic, place of the file in the corpus, ids, documents, documents without an id, bytes of a token id, least document id.
 _HEADER = struct.Struct(">8sQQQQQq")
 _MAGIC = b"TOKENSEF"
@@ -37,7 +35,7 @@ _STEP = 256
 _SPACES = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r"(?= \S)")
 #: Characters handled at a time, and characters of words kept with their ids.
-_STRETCH, _KNOWN = 1 << 20, 1 << 23
+_STRETCH, _KNOWN = 1 << 18, 1 << 22
 
 
 class Ascending:
@@ -145,6 +143,12 @@ class WordTokenizer:
         self.cuts = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not parts.get("normalizer")
         self.cuts = self.cuts and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts.get("added_tokens", ()))
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        #: Bytes of text that each id stands for.
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.sizes[i] = len(token)
+        for i, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.sizes[i] = len(token.content.encode())
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -168,16 +172,24 @@ class WordTokenizer:
         """The ids of each text as little-endian numbers of ``width`` bytes."""
         if self.held > _KNOWN:
             self.known, self.held = {}, 0
-        known, out = self.known, []
+        known = self.known
         words = [self._words(t) for t in texts]
         new = [w for w in dict.fromkeys(itertools.chain.from_iterable(words)) if w not in known]
-        kind = "H" if self.width == 2 else "I"
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array(kind, found.ids).tobytes()
-            self.held += len(word)
-        for own in words:
-            out.append(b"".join(map(known.__getitem__, own)))
-        return out
+        self.held += sum(map(len, new))
+        # Words with a space in front keep apart, so they are encoded as one text, and the bytes of text tell where each ends.
+        spaced = [w for w in new if self.cuts and w[:1] == " "]
+        ids = np.array(self._ids(["".join(spaced)])[0], f"<u{self.width}")
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in spaced])) + 1
+        raw, at = ids.tobytes(), 0
+        for word, end in zip(spaced, (ends * self.width).tolist()):
+            known[word], at = raw[at:end], end
+        others = [w for w in new if not self.cuts or w[:1] != " "]
+        for word, own in zip(others, self._ids(others)):
+            known[word] = np.array(own, f"<u{self.width}").tobytes()
+        return [b"".join(map(known.__getitem__, own)) for own in words]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def blocks(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text in turn, some texts at a time, and very long ones in parts."""
@@ -194,29 +206,10 @@ class WordTokenizer:
         yield from self.encode(some)
 
 
-def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id``, the ids of its whole text with ``end_id`` after them as bytes, ``ids``, and the bytes of one id, ``width``.
-
-    One row for each row of ``docs``; a null text counts as an empty one.
-    """
-    with open(tokenizer_path, "rb") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(definition.value)
-        end = end_id.to_bytes(tokenizer.width, "little")
-        for part in parts:
-            at, some, size = 0, [], 0
-            for ids in tokenizer.blocks([t or "" for t in part.column(1).to_pylist()]):
-                some.append(ids + end)
-                size += len(ids)
-                if size > _STRETCH or at + len(some) == part.num_rows:
-                    names = part.column(0)[at : at + len(some)]
-                    yield pa.RecordBatch.from_arrays([names, pa.array(some, pa.binary()), pa.array([tokenizer.width] * len(some), pa.int32())], ["doc_id", "ids", "width"])
-                    at, some, size = at + len(some), [], 0
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(batches, "doc_id bigint, ids binary, width int")
+@functools.lru_cache(1)
+def _tokenizer(definition: bytes) -> WordTokenizer:
+    """The worker's tokenizer, which keeps the words that it knows from one task to the next."""
+    return WordTokenizer(definition)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2, ids_per_file: int = 1 << 23) -> None:
@@ -227,27 +220,37 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     empty text is just its end. A file holds about ``ids_per_file`` ids, more
     only for a single longer document. No documents give no files.
     """
-    encoded = stored(token_ids(docs, tokenizer_path, end_id), "token-files")
-    order = [F.asc_nulls_first("doc_id"), F.xxhash64("ids")]
-    ordered = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
+    spark = docs.sparkSession
+    with open(tokenizer_path, "rb") as file:
+        definition = spark.sparkContext.broadcast(file.read())
+    order = [F.asc_nulls_first("doc_id"), F.xxhash64("text")]
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    ordered = texts.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
 
     def files(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = _tokenizer(definition.value)
+        width, end = tokenizer.width, end_id.to_bytes(tokenizer.width, "little")
         place = TaskContext.get().partitionId() << 32
-        names, sizes, ids, held, width = [], [], [], 0, 2
-        rows = itertools.chain.from_iterable(zip(*(c.to_pylist() for c in part.columns)) for part in parts)
-        for name, own, width in itertools.chain(rows, [(None, None, width)]):
-            if names and (own is None or held + len(own) > ids_per_file * width):
-                packed = TokenFile.packed(place, names, sizes, b"".join(ids), held_width)
-                yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["file"])
-                place, names, sizes, ids, held = place + 1, [], [], [], 0
-            if own is not None:
+        names, ids, held = [], [], 0
+
+        def packed() -> pa.RecordBatch:
+            sizes = [len(own) // width for own in ids]
+            return pa.RecordBatch.from_arrays([pa.array([TokenFile.packed(place, names, sizes, b"".join(ids), width)], pa.binary())], ["file"])
+
+        for part in parts:
+            for name, own in zip(part.column(0).to_pylist(), tokenizer.blocks([t or "" for t in part.column(1).to_pylist()])):
+                if names and held + len(own) + width > ids_per_file * width:
+                    yield packed()
+                    place, names, ids, held = place + 1, [], [], 0
                 names.append(name)
-                sizes.append(len(own) // width)
-                ids.append(own)
-                held, held_width = held + len(own), width
+                ids.append(own + end)
+                held += len(own) + width
+        if names:
+            yield packed()
 
     # The text writer puts the bytes of a value down as they are, with a line break after them that readers of the file pass over.
-    written = ordered.select("doc_id", "ids", "width").mapInArrow(files, "file binary").select(F.col("file").cast("string"))
+    written = ordered.mapInArrow(files, "file binary").select(F.col("file").cast("string"))
     written.write.option("maxRecordsPerFile", 1).text(folder)
 
 
