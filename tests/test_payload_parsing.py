@@ -25,7 +25,11 @@ def payloads(spark, kind, *bodies):
     [
         ('<script>x="<!--";</script><table><tr><td>1</td></tr></table>', [["1"]]),
         ("<!-- <script> --><table><tr><td>1</td></tr></table>", [["1"]]),
-        ("<table><tr><td>a<table><tr><td>b</td></tr></table></td></tr><tr><td>c</td></tr></table><tr><td>d</td></tr>", [["a"], ["b"], ["c"]]),
+        ("<table><tr><td>a<table><tr><td>b</td></tr></table></td></tr><tr><td>c</td></tr></table><tr><td>d</td></tr>", [["ab"], ["b"], ["c"]]),
+        ("<table><tr><td>1<table><tr><th>x</th><td>2</td></tr></table></td><td>3</td></tr><tr><td>4</td></tr></table>", [["1x2", "3"], ["2"], ["4"]]),
+        ("<table><tr><td>57.10&nbsp</td><td>&ntilde;&NotEqualTilde;&copy2024 &#150; &#x80;&#0;</td></tr></table>", [["57.10", "ñ≂̸©2024 – €\ufffd"]]),
+        ("<table><tr><td>1<td>2<tr><td>3</table><td>4</td>", [["1", "2"], ["3"]]),
+        ("<table><tr><td>a < b</td></tr><tr><th>c</th></tr></table>", [["a < b"], []]),
         ("<table><tr><td>57&#46;10 &ndash; &#x31;&amp;#38; &nope; R&D</td></tr></table>", [["57.10 – 1&#38; &nope; R&D"]]),
         ("<table><tr><td>12 <!-- x --> 34</td></tr></table>", [["1234"]]),
         ('<table><tr><td title="a>b">1<b class=\'>\'>2</b></td></tr></table>', [["12"]]),
