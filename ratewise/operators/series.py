@@ -99,7 +99,17 @@ def stage_series(
     :func:`calendar_spine`, in one window instead of a join and two windows.
     Each series is one window partition, at most one row per day.
     """
-    spread = _spread_days(observations(quotes, as_of, key, rate_col), as_of, key)
+    return fill_days(observations(quotes, as_of, key, rate_col), as_of, key, rate_col)
+
+
+def fill_days(
+    obs: DataFrame,
+    as_of: date = config.DEFAULT_AS_OF,
+    key: Sequence[str] = config.SERIES_KEY,
+    rate_col: str = "rate",
+) -> DataFrame:
+    """Every day from a series' first observation to ``as_of``; days without one carry the last rate."""
+    spread = _spread_days(obs, as_of, key)
     seen = F.col("_day") == F.col("_observed_on")
     return spread.select(
         *key,
