@@ -9,19 +9,20 @@ run folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise import config
 from ratewise.operators import (
-    alerts, audit, dedup, filters, forecast, indicators, monthly, quality, reports, seasonal, series, validate,
+    alerts, audit, dedup, filters, forecast, history, indicators, monthly, quality, reports, risk, seasonal, series, validate,
 )
-from ratewise.plans import dashboard, export, ingest, marts, refresh
+from ratewise.plans import dashboard, export, incremental, ingest, marts, refresh
 from ratewise.session import run_folder
 from ratewise.sinks import conform, upserts, verdicts
 from ratewise.sources import documents, fallback, pages, rejections, run_report, tables
+from ratewise.streaming import alerts as stream_alerts
 from ratewise.streaming import ingest as stream_ingest
 from ratewise.streaming import quotes as stream_quotes
 
@@ -30,6 +31,9 @@ KEY = list(config.SERIES_KEY)
 # Base month used when anchoring series; inside the tables' history.
 BASE_MONTH = date(2020, 1, 1)
 
+# When the marts that a refresh brings up to date were last built.
+LAST_BUILD = datetime(2026, 12, 1, tzinfo=timezone.utc)
+
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.staged_rates(tables.fx_quotes(spark, tables_dir))
@@ -475,3 +479,38 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.scheduled_refresh(
         spark, tables_dir, run_folder(spark, "refresh"), tables.cpi_readings(spark, tables_dir), file_pattern="payloads.parquet"
     )
+
+
+def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marts built from the loads before December 2026, brought up to date with the rest; what changed per series and year."""
+    quotes, cpi = tables.fx_quotes(spark, tables_dir), tables.cpi_readings(spark, tables_dir)
+    root, loaded_at = run_folder(spark, "incremental_marts"), F.col("loaded_at")
+    incremental.build(spark, quotes.where(loaded_at.isNull() | (loaded_at < F.lit(LAST_BUILD))), cpi, root)
+    return incremental.refresh(spark, quotes, cpi, root, LAST_BUILD)
+
+
+def streaming_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quote loads read as a file stream; every move alert ever raised, and whether it still stands."""
+    root = run_folder(spark, "move_alerts")
+    return stream_alerts.run_move_alerts(spark, tables_dir, root, f"{root}/checkpoint", file_pattern="fx_quotes.parquet").drop("batch_id")
+
+
+def rate_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history of every series' day: each rate it has shown, and when."""
+    versions = history.rate_versions(tables.fx_quotes(spark, tables_dir))
+    return spark.read.parquet(marts.write_dataset(versions, run_folder(spark, "rate_versions"), "rate_versions"))
+
+
+def cross_rate_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross rates that disagree with the daily quotes of the nearest day."""
+    return audit.cross_rate_mismatches(tables.cross_quotes(spark, tables_dir), tables.fx_quotes(spark, tables_dir))
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which a feed published nothing for a pair on days when it normally would."""
+    return audit.feed_outages(tables.fx_quotes(spark, tables_dir))
+
+
+def contract_portfolio_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each feed's contracts together could lose in 30 days."""
+    return risk.contract_portfolio_risk(tables.contracts(spark, tables_dir), _staged(spark, tables_dir))
