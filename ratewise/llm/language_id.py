@@ -137,13 +137,14 @@ def train_filters(labelled: DataFrame, docs_per_language: int = 3000, ngrams_per
     number of languages times ``ngrams_per_language``.
     """
     clean = labelled.where("lang is not null and text is not null").select("lang", "text")
-    counts = [r for r in clean.groupBy("lang").count().collect()]
+    # Copies count once, so that a language of few texts is learned however often they are repeated.
+    counts = clean.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")).collect()
     languages = sorted(r["lang"] for r in counts)
     tables = np.zeros((-(-len(languages) // TABLE_LANGUAGES), 1 << table_bits), np.uint64)
     if not languages:
         return LanguageFilters([], tables)
-    # A share somewhat above the wanted number, by hash of the text, so that copies count once and no sort is needed.
-    size = {r["lang"]: r["count"] for r in counts}
+    # A share by hash of the text takes all copies or none, and needs no sort.
+    size = {r["lang"]: max(1, r["count"]) for r in counts}
     wanted = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, docs_per_language / size[lang]))])
     sample = clean.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < wanted[F.col("lang")] * (1 << 20))
     kind = "lang string, ngram bigint, docs bigint"

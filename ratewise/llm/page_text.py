@@ -3,11 +3,11 @@
 A site's pages carry the same menus and notices around different articles. The
 pages of a host are ordered by path, each is laid beside the next, their text
 lines are aligned by longest common subsequence, and what both have is the
-site's and not the page's. Pages with the same main lines are copies, which
-say nothing about each other: they share what their other neighbours tell.
-Markup says the rest: elements that never hold prose are left out, and where a
-page marks its article, only that is taken, and of the lines in it only those
-that are links can be the site's.
+site's and not the page's, if at least three pages with different main text share
+it so. Versions of one page, which share most of their text, and copies say nothing
+about each other. Copies also share what their other neighbours tell.
+Markup says the rest: elements that never hold prose are left out, with all
+headers, and where a page marks its article, all of that is taken and nothing else.
 """
 
 from __future__ import annotations
@@ -42,10 +42,12 @@ _APART_NAMES = frozenset(
     " newsletter notice notices pagination popup promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _SPACE = re.compile(r"\s+")
+#: Pages with different main text that have to share a line for it to be the site's.
+SITE_PAGES = 3
 
 
 def page_lines(page: str | None) -> list[tuple[str, bool, bool, bool]]:
-    """A page's lines of text in order: text, whether it stands apart from the main text, is in a marked article, and is all links."""
+    """A page's lines of text in order: text, whether it stands apart from the main text, and is in a marked article."""
     lines: list[tuple[str, bool, bool, bool]] = []
     text: list[str] = []
     linked = plain = 0
@@ -120,23 +122,38 @@ def _main(lines: list[tuple[str, bool, bool, bool]]) -> list[int]:
     return inside or [i for i, (_, apart, _, _) in enumerate(lines) if not apart]
 
 
+def _common_lengths(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The length of a longest common subsequence of ``x`` and each start of ``y``."""
+    row = np.zeros(len(y) + 1, np.int32)
+    for value in x:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (y == value)))
+    return row
+
+
 def shared_places(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``a`` and ``b`` of a longest common subsequence."""
+    """Places in ``a`` and ``b`` of a longest common subsequence.
+
+    ``a`` is halved, and ``b`` cut where the lengths of both halves add up to the
+    most, until single lines are left, so that memory grows only with the lines.
+    """
     x, y = np.flatnonzero(np.isin(a, b)), np.flatnonzero(np.isin(b, a))
-    rows = [np.zeros(len(y) + 1, np.int32)]
-    for value in a[x]:
-        before = rows[-1]
-        rows.append(np.append(0, np.maximum.accumulate(np.maximum(before[1:], before[:-1] + (b[y] == value)))).astype(np.int32))
-    i, j, pairs = len(x), len(y), []
-    while i and j:
-        if rows[i][j] == rows[i - 1][j]:
-            i -= 1
-        elif rows[i][j] == rows[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((x[i], y[j]))
-    found = np.array(pairs[::-1], np.int64).reshape(-1, 2)
+    pairs, todo = [], [(0, len(x), 0, len(y))]
+    while todo:
+        i, j, k, m = todo.pop()
+        own, other = a[x[i:j]], b[y[k:m]]
+        # What both begin with needs no search.
+        same = own[: m - k] == other[: j - i]
+        ahead = int(same.argmin()) if not same.all() else len(same)
+        pairs += zip(x[i : i + ahead].tolist(), y[k : k + ahead].tolist())
+        i, k = i + ahead, k + ahead
+        own, other = own[ahead:], other[ahead:]
+        if len(own) == 1:
+            pairs += [(x[i], y[k + at]) for at in np.flatnonzero(other == own[0])[:1]]
+        elif len(own) and len(other):
+            half = len(own) // 2
+            cut = int((_common_lengths(own[:half], other) + _common_lengths(own[half:][::-1], other[::-1])[::-1]).argmax())
+            todo += [(i, i + half, k, k + cut), (i + half, j, k + cut, m)]
+    found = np.array(sorted(pairs), np.int64).reshape(-1, 2)
     return found[:, 0], found[:, 1]
 
 
@@ -145,22 +162,23 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            hashes, unsure, mains = [], [], []
+            hashes, sizes, unsure, mains = [], [], [], []
             for host, page in zip(part.column(1), part.column(3)):
                 lines = page_lines(page.as_py())
                 main = _main(lines)
                 hashes.append([xxhash.xxh64_intdigest(t[0].encode("utf-8", "surrogatepass")) - (1 << 63) for t in lines])
-                unsure.append([i for i in main if not lines[i][2] or lines[i][3]])
+                sizes.append([len(t[0]) for t in lines])
+                unsure.append([i for i in main if not lines[i][2]])
                 mains.append(xxhash.xxh64_intdigest("\n".join([host.as_py() or "", *(lines[i][0] for i in main)]).encode("utf-8", "surrogatepass")) - (1 << 63))
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:3], pa.array(hashes, pa.list_(pa.int64())), pa.array(unsure, pa.list_(pa.int32())), pa.array(mains, pa.int64())],
-                ["page_id", "host", "path", "lines", "unsure", "main"],
+                [*part.columns[:3], pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32())), pa.array(unsure, pa.list_(pa.int32())), pa.array(mains, pa.int64())],
+                ["page_id", "host", "path", "lines", "sizes", "unsure", "main"],
             )
 
     host, path = host_and_path(F.col("url"))
     kind = pages.schema["page_id"].dataType.simpleString()
     columns = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
-    return columns.mapInArrow(batches, f"page_id {kind}, host string, path string, lines array<bigint>, unsure array<int>, main bigint")
+    return columns.mapInArrow(batches, f"page_id {kind}, host string, path string, lines array<bigint>, sizes array<int>, unsure array<int>, main bigint")
 
 
 def _site_lines(pages: DataFrame) -> DataFrame:
@@ -176,24 +194,29 @@ def _site_lines(pages: DataFrame) -> DataFrame:
     ends = ordered.groupBy(F.shiftright("number", 33).alias("p")).agg(F.min("number").alias("a"), F.max("number").alias("b")).orderBy("p").collect()
     jumps = pages.sparkSession.createDataFrame([(one["b"], two["a"]) for one, two in zip(ends, ends[1:])], "number bigint, jump bigint")
     follows = F.coalesce("jump", F.col("number") + 1)
-    after = ordered.select(F.col("number").alias("next"), F.col("host").alias("next_host"), F.struct("main", "lines", "unsure").alias("second"))
-    pairs = ordered.join(F.broadcast(jumps), "number", "left").select("host", follows.alias("next"), F.struct("main", "lines", "unsure").alias("first")).join(after, "next")
-    pairs = pairs.where("host = next_host and first.main != second.main and (size(first.unsure) > 0 or size(second.unsure) > 0)").select("first", "second")
+    after = ordered.select(F.col("number").alias("next"), F.col("host").alias("next_host"), F.struct("main", "lines", "sizes", "unsure").alias("second"))
+    pairs = ordered.join(F.broadcast(jumps), "number", "left").select("host", follows.alias("next"), F.struct("main", "lines", "sizes", "unsure").alias("first")).join(after, "next")
+    pairs = pairs.where("host = next_host and first.main != second.main and (size(first.unsure) > 0 or size(second.unsure) > 0)").select("first", "second", "host")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            mains, lines = [], []
-            for one, two in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+            hosts, mains, lines = [], [], []
+            for one, two, host in zip(*(c.to_pylist() for c in part.columns)):
                 places = shared_places(np.array(one["lines"], np.int64), np.array(two["lines"], np.int64))
-                for page, own in ((one, places[0]), (two, places[1])):
-                    gone = sorted(set(own.tolist()).intersection(page["unsure"]))
+                shared = [(page, sorted(set(own.tolist()).intersection(page["unsure"]))) for page, own in zip((one, two), places)]
+                if all(2 * sum(page["sizes"][i] for i in gone) > sum(page["sizes"][i] for i in page["unsure"]) for page, gone in shared):
+                    continue
+                for page, gone in shared:
                     if gone:
+                        hosts.append(host)
                         mains.append(page["main"])
                         lines.append([page["lines"][i] for i in gone])
-            yield pa.RecordBatch.from_arrays([pa.array(mains, pa.int64()), pa.array(lines, pa.list_(pa.int64()))], ["main", "site_lines"])
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(mains, pa.int64()), pa.array(lines, pa.list_(pa.int64()))], ["host", "main", "site_lines"])
 
-    found = pairs.mapInArrow(batches, "main bigint, site_lines array<bigint>")
-    found = found.groupBy("main").agg(F.array_distinct(F.flatten(F.collect_list("site_lines"))).alias("site_lines"))
+    found = pairs.mapInArrow(batches, "host string, main bigint, site_lines array<bigint>")
+    found = stored(found.select("host", "main", F.explode("site_lines").alias("line")).distinct(), "page-text")
+    common = found.groupBy("host", "line").count().where(F.col("count") >= SITE_PAGES).select("host", "line")
+    found = found.join(common, ["host", "line"]).groupBy("main").agg(F.collect_set("line").alias("site_lines"))
     return ordered.select("page_id", "main").join(found, "main").groupBy("page_id").agg(F.array_distinct(F.flatten(F.collect_list("site_lines"))).alias("site_lines"))
 
 
@@ -203,6 +226,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     A line is the text of one block, with character references decoded, white
     space turned into single spaces and trimmed; lines are joined by line
     breaks. A null or empty page, or one without main text, gives an empty text.
+    An article's own ``header`` counts as a header. Rows that share a ``page_id``
+    also share the lines that go as the site's.
     """
     site = stored(_site_lines(pages.where("html is not null")), "page-text").withColumnRenamed("page_id", "_id")
     marked = pages.select("page_id", "url", "html").join(site, F.col("page_id").eqNullSafe(F.col("_id")), "left").select("page_id", "url", "html", "site_lines")
@@ -214,7 +239,7 @@ def main_text(pages: DataFrame) -> DataFrame:
                 lines, gone = page_lines(page.as_py()), set(shared or ())
                 kept = [
                     lines[i][0] for i in _main(lines)
-                    if not gone or (lines[i][2] and not lines[i][3]) or xxhash.xxh64_intdigest(lines[i][0].encode("utf-8", "surrogatepass")) - (1 << 63) not in gone
+                    if not gone or lines[i][2] or xxhash.xxh64_intdigest(lines[i][0].encode("utf-8", "surrogatepass")) - (1 << 63) not in gone
                 ]
                 texts.append("\n".join(kept))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])

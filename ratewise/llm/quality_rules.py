@@ -45,25 +45,35 @@ _SPACE = r"\x20\x09-\x0D"
 _SPACES = "\x20\x09\x0a\x0b\x0c\x0d"
 _SYMBOLS = "#*$%&|<>"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Bits of a window's place in its text; the other bits hold its hash.
+#: Bits of a window's place in its text; the other bits hold its hash. Texts with more words keep the two apart.
 _PLACE_BITS = 24
 
 
-def _repeated_words(df: DataFrame) -> DataFrame:
+def _repeated_words(df: DataFrame, place_bits: int) -> DataFrame:
     """Add ``n_repeat_words`` to a frame with ``words``: words in three-word windows that the text has twice or more.
 
     Sorting hashes with their places in the low bits brings equal windows
     together; neighbours are then compared word by word.
     """
-    low = (1 << _PLACE_BITS) - 1
-    windows = f"""case when size(words) >= 3 then sort_array(transform(sequence(0, size(words) - 3),
-        i -> (xxhash64(words[i], words[i + 1], words[i + 2]) & {~low}L) | cast(i as bigint))) else array() end"""
-    df = df.withColumn("windows", F.expr(windows))
-    same = "(windows[{a}] ^ windows[{b}]) between 0 and {low} and slice(words, cast(windows[{a}] & {low} as int) + 1, 3) = slice(words, cast(windows[{b}] & {low} as int) + 1, 3)"
-    repeated = f"""filter(windows, (w, i) -> (i > 0 and {same.format(a="i", b="i - 1", low=low)})
-        or (i < size(windows) - 1 and {same.format(a="i", b="i + 1", low=low)}))"""
-    df = df.withColumn("repeated", F.expr(repeated))
-    covered = f"size(array_distinct(flatten(transform(repeated, w -> sequence(w & {low}, (w & {low}) + 2)))))"
+    low = (1 << place_bits) - 1
+    every = "sort_array(transform(sequence(0, size(words) - 3), i -> {}))"
+    hashed = "xxhash64(words[i], words[i + 1], words[i + 2])"
+    packed = every.format(f"({hashed} & {~low}L) | cast(i as bigint)")
+    apart = every.format(f"struct({hashed} as hash, i as place)")
+    df = df.withColumn("windows", F.expr(f"case when size(words) between 3 and {low} then {packed} else array() end"))
+    df = df.withColumn("many", F.expr(f"case when size(words) > {low} and size(words) >= 3 then {apart} else array() end"))
+
+    def places(windows: str, near: str, place: str) -> str:
+        """Places of the windows that equal a neighbour; ``near`` tells whether two hashes agree."""
+        at = [place.format(f"{windows}[{i}]") for i in ("i", "i - 1", "i + 1")]
+        same = f"({near} and slice(words, {{b}} + 1, 3) = slice(words, {at[0]} + 1, 3))"
+        before, after = (same.format(a=f"{windows}[i]", o=f"{windows}[{o}]", b=b) for o, b in (("i - 1", at[1]), ("i + 1", at[2])))
+        found = f"filter({windows}, (w, i) -> (i > 0 and {before}) or (i < size({windows}) - 1 and {after}))"
+        return f"transform({found}, w -> {place.format('w')})"
+
+    few = places("windows", f"({{a}} ^ {{o}}) between 0 and {low}", f"cast({{}} & {low} as int)")
+    df = df.withColumn("repeated", F.expr(f"concat({few}, {places('many', '{a}.hash = {o}.hash', '{}.place')})"))
+    covered = "size(array_distinct(flatten(transform(repeated, p -> sequence(p, p + 2)))))"
     return df.withColumn("n_repeat_words", F.expr(f"cast({covered} as bigint)"))
 
 
@@ -72,7 +82,7 @@ def _count_of(chars: str) -> Column:
     return (F.length("text") - F.length(F.translate("text", chars, ""))).cast("long")
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
+def rule_ledger(docs: DataFrame, place_bits: int = _PLACE_BITS) -> DataFrame:
     """Measurements and failure bits of every document, one row for each row of ``docs``.
 
     Words are runs of anything but ASCII white space. Returns ``doc_id`` and
@@ -95,7 +105,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
         _count_of(_SYMBOLS).alias("n_symbols"),
         F.filter(F.split("text", "\n", -1), lambda line: line.rlike(f"[^{_SPACE}]")).alias("lines"),
     )
-    measured = _repeated_words(split).select(
+    measured = _repeated_words(split, place_bits).select(
         "doc_id", F.size("words").cast("long").alias("n_words"), "word_chars", "n_capitals", "n_symbols",
         F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",

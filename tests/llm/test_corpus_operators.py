@@ -1,11 +1,17 @@
 """Each corpus operator against a plain version over small rows, and over odd and empty tables."""
 
+import functools
+import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratewise.llm import (
@@ -179,6 +185,30 @@ def test_repeated_passages_equal_a_plain_count(make_docs, monkeypatch, most_runs
     assert rows_of(suffix_dedup.without_repeats(make_docs(texts), 24)) == plain_without_repeats(texts, 24)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_repeated_passages_of_whole_tables(spark, folder):
+    """At the length in use, every document of a table against counting all of its strings."""
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "documents.parquet")).select("doc_id", "text")
+    raws = {r["doc_id"]: (r["text"] or "").encode() for r in docs.collect()}
+    seen, twice = set(), set()
+    for raw in raws.values():
+        for k in range(len(raw) - 399):
+            string = xxhash.xxh3_128_digest(raw[k : k + 400])
+            (twice if string in seen else seen).add(string)
+    for row in suffix_dedup.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect():
+        raw, spans, upto = raws.pop(row["doc_id"]), 0, 0
+        kept = bytearray()
+        for k in range(len(raw) - 399):
+            if xxhash.xxh3_128_digest(raw[k : k + 400]) in twice:
+                if k > upto or not spans:
+                    spans += 1
+                    kept += raw[upto:k]
+                upto = k + 400
+        kept += raw[upto:]
+        assert tuple(row) == (row["doc_id"], len(raw), len(raw) - len(kept), spans, bytes(kept))
+    assert not raws
+
+
 # --- shared lines ------------------------------------------------------------
 
 
@@ -274,6 +304,13 @@ def test_languages_of_held_out_texts(make_docs, odd_docs):
     assert all((r["p"]["lang_pred"] == "und") == (not any(c.isalpha() for c in r["text"] or "")) and 0 <= r["p"]["score"] <= 1 for r in odd)
 
 
+def test_a_language_of_one_much_copied_text_is_learned(make_docs):
+    copied = invented("bb", 1)
+    filters = language_id.train_filters(make_docs([(k, invented("aa", k), "aa") for k in range(60)] + [(100 + k, copied, "bb") for k in range(5000)]), docs_per_language=50)
+    names, scores = filters.predict([copied, invented("aa", 100)])
+    assert names == ["bb", "aa"] and scores.min() > 0.5
+
+
 def test_more_languages_than_a_table_has_bits(make_docs):
     def text(lang, seed):
         rng = random.Random(f"{lang} {seed}")
@@ -313,6 +350,8 @@ def test_rule_measurements_equal_plain_counts(make_docs, odd_docs):
     ledger = quality_rules.rule_ledger(docs)
     got = ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert rows_of(got) == sorted(((r["doc_id"], *plain_measures(r["text"])) for r in docs.collect()), key=str)
+    # Texts with more words than a place has bits for are measured alike.
+    assert rows_of(quality_rules.rule_ledger(docs, place_bits=5)) == rows_of(ledger)
     bits = [r["failures"] for r in ledger.collect()]
     for rule, failed, only in rows_of(quality_rules.ablations(ledger, quality_rules.BASE)):
         bit = 1 << list(quality_rules.RULES).index(rule)
@@ -343,23 +382,34 @@ def test_main_text(spark):
     pages = [
         (1, "http://a.org/1", f"<html><script>x='<p>no</p>'</script>{menu}<p>First &amp; <b>only</b>\n here<br>next<p>five &#8211; six"),
         (2, "http://a.org/2", f"{menu}<p>Second page</p><!-- <p>hidden</p> --><footer>f</footer>"),
+        (7, "http://a.org/3", f"{menu}<p>One more page of this site</p>"),
         (3, "http://b.org/1", f"{menu}<article><h1>T</h1><p title='a>b'>Text</p><div class='ad'>Buy</div><section id=comments>me too</section></article>"),
         (4, None, None), (5, "", ""), (6, "http://c.org", "plain text"),
     ]
     out = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
     got = {r["page_id"]: r["text"] for r in out.collect()}
-    assert got == {1: "First & only here\nnext\nfive – six", 2: "Second page", 3: "T\nText", 4: "", 5: "", 6: "plain text"}
+    assert got == {1: "First & only here\nnext\nfive – six", 2: "Second page", 7: "One more page of this site", 3: "T\nText", 4: "", 5: "", 6: "plain text"}
     assert all(r["n_chars"] == len(r["text"]) for r in out.collect())
 
 
 def test_copies_of_a_page_keep_their_text(spark):
     menu = "<div>Start</div><div>Contact</div>"
     pages = [(k, f"http://a.org/{k}", f"{menu}<p>The same page.</p><p>Under several addresses.</p>") for k in (1, 2, 2, 3)]
-    pages += [(4, "http://a.org/4", f"{menu}<p>Another page.</p>")]
+    pages += [(4, "http://a.org/4", f"{menu}<p>Another page.</p>"), (7, "http://a.org/5", f"{menu}<p>And the last one.</p>")]
     pages += [(k, "http://b.org/", f"{menu}<p>Nothing else here.</p>") for k in (5, 6)]
     got = rows_of(page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).select("page_id", "text"))
     copied, alone = "The same page.\nUnder several addresses.", "Start\nContact\nNothing else here."
-    assert got == [(1, copied), (2, copied), (2, copied), (3, copied), (4, "Another page."), (5, alone), (6, alone)]
+    assert got == [(1, copied), (2, copied), (2, copied), (3, copied), (4, "Another page."), (5, alone), (6, alone), (7, "And the last one.")]
+
+
+def test_versions_of_a_page_keep_their_text(spark):
+    """Neighbours that differ in one line, and pages whose articles are marked and hold the same link."""
+    story = "<p>The bridge was closed for a week.</p><p>Then the river fell again.</p><p>All went home.</p>"
+    pages = [(k, f"http://a.org/{k}", f"{story}<p>Version {k}</p>") for k in range(1, 5)]
+    pages += [(k, f"http://b.org/{k}", f"<article><p>Text {k}</p><p><a href='/x'>See the map</a></p></article>") for k in range(5, 9)]
+    got = rows_of(page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).select("page_id", "text"))
+    lines = "The bridge was closed for a week.\nThen the river fell again.\nAll went home.\nVersion "
+    assert got == [*[(k, f"{lines}{k}") for k in range(1, 5)], *[(k, f"Text {k}\nSee the map") for k in range(5, 9)]]
 
 
 @pytest.mark.parametrize("page", [
@@ -378,6 +428,25 @@ def test_shared_places_form_a_longest_common_subsequence():
     assert len(a) == 3 and list(a) == sorted(a) and list(b) == sorted(b)
 
 
+@given(st.lists(st.integers(0, 4), max_size=12), st.lists(st.integers(0, 4), max_size=12))
+def test_shared_places_are_as_many_as_a_plain_search_finds(one, two):
+    @functools.cache
+    def most(i, j):
+        return 0 if i == len(one) or j == len(two) else most(i + 1, j + 1) + 1 if one[i] == two[j] else max(most(i + 1, j), most(i, j + 1))
+
+    a, b = page_text.shared_places(np.array(one, np.int64), np.array(two, np.int64))
+    assert len(a) == most(0, 0) and [one[i] for i in a] == [two[i] for i in b]
+    assert (np.diff(a) > 0).all() and (np.diff(b) > 0).all()
+
+
+def test_long_pages_are_aligned_in_little_memory():
+    lines = np.random.default_rng(1).integers(0, 1 << 60, 6000)
+    tracemalloc.start()
+    a, _ = page_text.shared_places(lines, np.roll(lines, 1000))
+    assert len(a) == 5000 and tracemalloc.get_traced_memory()[1] < 10_000_000
+    tracemalloc.stop()
+
+
 # --- empty tables ------------------------------------------------------------
 
 
