@@ -18,7 +18,7 @@ from ratewise import config
 from ratewise.operators import (
     alerts, audit, dedup, filters, forecast, history, indicators, monthly, quality, reports, risk, seasonal, series, validate,
 )
-from ratewise.plans import dashboard, export, incremental, ingest, marts, refresh
+from ratewise.plans import consensus, dashboard, export, incremental, ingest, marts, refresh
 from ratewise.session import run_folder
 from ratewise.sinks import conform, upserts, verdicts
 from ratewise.sources import documents, fallback, pages, rejections, run_report, tables
@@ -514,3 +514,8 @@ def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contract_portfolio_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each feed's contracts together could lose in 30 days."""
     return risk.contract_portfolio_risk(tables.contracts(spark, tables_dir), _staged(spark, tables_dir))
+
+
+def consensus_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One trusted rate per pair and day from all feeds."""
+    return consensus.consensus_rates(spark, tables.fx_quotes(spark, tables_dir), run_folder(spark, "consensus"))

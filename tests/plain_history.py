@@ -120,3 +120,29 @@ def portfolio_risk(contracts, staged, as_of=AS_OF, horizon=30):
         value = rounded(sum(a * r[as_of] for a, r in own), "0.01")
         out[feed] = (len(own), value, len(losses), losses[math.ceil(len(losses) / 20) - 1] if losses else None, losses[0] if losses else None)
     return out
+
+
+def consensus(loads, as_of=AS_OF, rounds=10):
+    """The rates and final weights, with a search over each day's other quotes."""
+    days = defaultdict(dict)
+    for (feed, pair, day), rate in feed_quotes(loads).items():
+        if day <= as_of:
+            days[pair, day][feed] = rate
+    weights = defaultdict(lambda: 1)
+
+    def middle(own):
+        held, half = 0, sum(weights[f] for f in own) / 2
+        for feed, rate in sorted(own.items(), key=lambda x: x[1]):
+            held += weights[feed]
+            if held >= half:
+                return rate
+
+    for _ in range(rounds):
+        errors = defaultdict(list)
+        for own in days.values():
+            if len(own) >= 3:
+                for feed, rate in own.items():
+                    m = middle({f: r for f, r in own.items() if f != feed})
+                    errors[feed].append(abs(float(rate) - float(m)) / float(m))
+        weights.update({f: max(1, math.floor(1 / (median(e) + 0.0001) + 0.5)) for f, e in errors.items()})
+    return {(*k, middle(own), len(own)) for k, own in days.items()}, {f: weights[f] for own in days.values() for f in own}
