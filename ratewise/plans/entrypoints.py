@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from ratewise import config
 from ratewise.operators import (
-    alerts, audit, dedup, filters, forecast, history, indicators, monthly, quality, reports, risk, seasonal, series, validate,
+    alerts, audit, breaks, dedup, filters, forecast, history, indicators, monthly, quality, reports, risk, seasonal, series, validate,
 )
 from ratewise.plans import consensus, dashboard, export, incremental, ingest, marts, refresh
 from ratewise.session import run_folder
 from ratewise.sinks import conform, upserts, verdicts
-from ratewise.sources import documents, fallback, pages, rejections, run_report, tables
+from ratewise.sources import documents, fallback, layouts, pages, rejections, run_report, tables
 from ratewise.streaming import alerts as stream_alerts
 from ratewise.streaming import ingest as stream_ingest
 from ratewise.streaming import quotes as stream_quotes
@@ -519,3 +519,13 @@ def contract_portfolio_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consensus_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One trusted rate per pair and day from all feeds."""
     return consensus.consensus_rates(spark, tables.fx_quotes(spark, tables_dir), run_folder(spark, "consensus"))
+
+
+def page_layout_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change in the layout of the publishers' rate pages."""
+    return layouts.page_layout_drift(tables.payloads(spark, tables_dir))
+
+
+def level_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from which a feed quotes a pair lastingly higher or lower than the other feeds."""
+    return breaks.level_breaks(tables.fx_quotes(spark, tables_dir))
