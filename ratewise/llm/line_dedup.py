@@ -3,8 +3,8 @@
 How widely a line is spread is the number of distinct sites that have it.
 Each line hash gets a HyperLogLog sketch of its sites; sketches merge in the
 aggregation, partly before the shuffle, so a line in a third of all documents
-costs no more than any other. Where an estimate is too near the threshold to
-decide, the sites are counted exactly.
+costs no more than any other. Only the few lines whose estimate is too near the
+threshold to decide are looked up in the texts again, and their sites counted exactly.
 """
 
 from __future__ import annotations
@@ -44,12 +44,12 @@ def _copied_texts(docs: DataFrame) -> DataFrame:
 
 def shared_lines(docs: DataFrame, least_sites: int = 10) -> DataFrame:
     """``line`` hashes on at least ``least_sites`` distinct values of ``source``; null sources count as no site."""
-    lines = docs.where("source is not null").select("source", F.explode(F.transform(_lines(F.col("text")), _hash)).alias("line"))
-    pairs = stored(lines.where("line is not null").distinct(), "line-dedup")
-    spread = pairs.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", SKETCH_BITS)).alias("sites"))
+    hashes = F.array_distinct(F.transform(_lines(F.col("text")), _hash))
+    lines = docs.where("source is not null").select("source", F.explode(hashes).alias("line")).where("line is not null")
+    spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", SKETCH_BITS)).alias("sites"))
     spread = stored(spread.where(F.col("sites") >= least_sites * (1 - NEAR)), "line-dedup")
     unsure = spread.where(F.col("sites") <= least_sites * (1 + NEAR)).select("line")
-    counted = pairs.join(unsure, "line", "left_semi").groupBy("line").agg(F.count("*").alias("sites"))
+    counted = lines.join(unsure, "line", "left_semi").groupBy("line").agg(F.countDistinct("source").alias("sites"))
     return spread.join(unsure, "line", "left_anti").select("line").union(counted.where(F.col("sites") >= least_sites).select("line"))
 
 
