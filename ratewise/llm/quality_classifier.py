@@ -1,9 +1,10 @@
 """A text-quality classifier with learned embeddings of words and character n-grams.
 
-Words and n-grams are hashed into buckets, each with a learned vector. A
-document is the mean of its vectors, and a softmax layer turns the mean into
-class probabilities. As both steps are linear, the trained model folds into one
-number per bucket and class, and scoring a text is one look-up per n-gram.
+Words and the character n-grams of each word are hashed into buckets, each with
+a learned vector. A document is the mean of its vectors, and a softmax layer
+turns the mean into class probabilities. As both steps are linear, the trained
+model folds into one number per bucket and class, and scoring a text is one
+look-up per n-gram.
 """
 
 from __future__ import annotations
@@ -18,38 +19,49 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.text_arrays import span_hashes, text_blocks, word_spans
 
-#: Bytes in a character n-gram.
+#: Characters in an n-gram of a word. The borders of the word count as characters.
 SIZES = (3, 4, 5)
 BUCKET_BITS = 16
-REPEATED = 0
+#: Bucket of the token "same word again", which stands for runs of any word, also of words never seen in training.
+AGAIN = 0
+
+_BASE = np.uint64(0xD6E8FEB86659FD93)
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _features(block) -> tuple[np.ndarray, np.ndarray]:
     """Bucket and text number of every word and n-gram in a block of texts.
 
-    A word that equals the one before it also counts in a bucket of its own,
-    once for each of its bytes, whatever the word.
+    A word that equals the one before it also counts as ``AGAIN``, once for each of its bytes.
     """
-    data = block.data
-    starts, ends, firsts = word_spans((data != 32) & ((data < 9) | (data > 13)), block.starts)
-    shift = np.uint64(64 - BUCKET_BITS)
+    data, shift = block.data, np.uint64(64 - BUCKET_BITS)
+    texts = np.arange(len(block.starts))
+    in_word = (data != 32) & ((data < 9) | (data > 13))
+    starts, ends, firsts = word_spans(in_word, block.starts)
     words = span_hashes(data.astype(np.uint16) + 1, starts, ends)
-    rows = [np.repeat(np.arange(len(block.starts)), np.diff(firsts))]
-    again = np.flatnonzero((words[1:] == words[:-1]) & (rows[0][1:] == rows[0][:-1])) + 1
-    rows.append(np.repeat(rows[0][again], (ends - starts)[again]))
-    buckets = [(words >> shift).astype(np.int32), np.full(len(rows[1]), REPEATED, np.int32)]
-    row = np.repeat(np.arange(len(block.starts)), block.ends - block.starts)
-    gram = np.zeros(len(data), np.uint64)
-    for size in range(1, max(SIZES) + 1):
-        n = len(data) - size + 1
-        if n <= 0:
-            break
-        gram = gram[:n] << np.uint64(8) | data[size - 1 :]
+    row = np.repeat(texts, np.diff(firsts))
+    again = np.flatnonzero((words[1:] == words[:-1]) & (row[1:] == row[:-1])) + 1
+    rows = [row, np.repeat(row[again], (ends - starts)[again])]
+    buckets = [words >> shift, np.full(len(rows[1]), AGAIN, np.uint64)]
+
+    # Code points, with every white-space character as a border, and one border before each text and after the last.
+    first_byte = (data & 0xC0) != 0x80
+    points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+    points = np.where(in_word[first_byte], points, 32)
+    places = np.append(0, np.cumsum(first_byte))[np.append(block.starts, len(data))]
+    points = np.insert(points, places, 32).astype(np.uint64)
+    row = np.repeat(np.append(texts, len(texts)), np.append(np.diff(places) + 1, 1))
+    borders = np.append(0, np.cumsum(points == 32))
+    gram = np.zeros(len(points), np.uint64)
+    for size in range(1, min(max(SIZES), len(points)) + 1):
+        n = len(points) - size + 1
+        gram = gram[:n] * _BASE + points[size - 1 :]
         if size in SIZES:
-            own = row[:n] == row[size - 1 :]
-            buckets.append((((gram + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15))[own] >> shift).astype(np.int32))
-            rows.append(row[:n][own])
-    return np.concatenate(buckets), np.concatenate(rows)
+            # All but the outer characters lie in one word.
+            own = borders[size - 1 : size - 1 + n] == borders[1 : 1 + n]
+            buckets.append((gram * _GOLDEN)[own] >> shift)
+            rows.append(row[1 : 1 + n][own])
+    return np.concatenate(buckets).astype(np.int32), np.concatenate(rows)
 
 
 @dataclass

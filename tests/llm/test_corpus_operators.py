@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given
@@ -27,6 +28,7 @@ from ratewise.llm import (
     suffix_dedup,
     url_filter,
 )
+from ratewise.llm.text_arrays import text_blocks
 
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
 
@@ -236,6 +238,26 @@ def test_short_texts_lose_long_shared_lines(make_docs):
     assert out[40] == out[41] == (f"{notice}\n{notice}", 0)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_shared_lines_of_whole_tables(spark, folder):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "documents.parquet"))
+    rows, blank = docs.select("doc_id", "text", "source").collect(), " \t\n\x0b\f\r"
+    sites, carriers = defaultdict(set), defaultdict(set)
+    for _, text, source in rows:
+        if text is not None and source is not None:
+            carriers[text].add(source)
+            for line in text.split("\n"):
+                sites[line.strip(blank)].add(source)
+    expected, cut = {}, 0
+    for doc_id, text, _ in rows:
+        own = [x for x in (text or "").split("\n") if not x.strip(blank) or len(sites[x.strip(blank)]) < 4]
+        rest = "\n".join(own)
+        whole = text is None or not rest.strip(blank) and len(carriers[text]) > 1
+        expected[doc_id] = text if whole else rest
+        cut += expected[doc_id] != text
+    assert dict(rows_of(line_dedup.without_shared_lines(docs, 4).select("doc_id", "text"))) == expected and cut
+
+
 def page_prose(k):
     return f"Page {k} has words of its own, and quite enough of them to be longer than any notice below it."
 
@@ -323,6 +345,20 @@ def test_more_languages_than_a_table_has_bits(make_docs):
     assert names == [f"l{lang}" for lang in range(130)] and scores.min() > 0.5
 
 
+def test_features_are_words_and_their_n_grams():
+    texts = ["", None, "añb  cd", "a", " ", "héé ab ab\n", "x" * 7, "ab"]
+    found, expected = Counter(), Counter()
+    for block in text_blocks(pa.array(texts), 12):
+        buckets, rows = quality_classifier._features(block)
+        assert len(buckets) == len(rows)
+        found.update((rows + block.first).tolist())
+    for k, text in enumerate(texts):
+        own = (text or "").split()
+        expected[k] += len(own) + sum(len(b) for a, b in zip(own, own[1:]) if a == b)
+        expected[k] += sum(max(0, len(word) + 3 - size) for word in own for size in (3, 4, 5))
+    assert found == +expected
+
+
 def test_quality_of_held_out_texts(make_docs, odd_docs):
     def rows(start, n):
         good = [(k, invented("aa", k), 1) for k in range(start, start + n)]
