@@ -42,3 +42,9 @@ def test_year_filter_on_stored_mart_reaches_scan(spark, sf0001, scratch):
     text = plan(filters.year_range_filter(stored, 2020, 2026).select("rate_date", "rate"))
     assert "PushedFilters: [IsNotNull(rate_date), GreaterThanOrEqual(rate_date,2020-01-01)" in text
     assert "ReadSchema: struct<rate_date:date,rate:decimal(12,4)>" in text
+
+
+@pytest.mark.parametrize("name", ["year_range_filter", "latest_kpis", "rolling_averages", "annualized_volatility"])
+def test_filled_days_are_not_sorted(spark, sf0001, name):
+    above, generate, _ = plan(getattr(entrypoints, name)(spark, sf0001)).partition("Generate explode")
+    assert generate and "Sort" not in above and "Window" not in above
