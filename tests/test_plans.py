@@ -48,3 +48,8 @@ def test_year_filter_on_stored_mart_reaches_scan(spark, sf0001, scratch):
 def test_filled_days_are_not_sorted(spark, sf0001, name):
     above, generate, _ = plan(getattr(entrypoints, name)(spark, sf0001)).partition("Generate explode")
     assert generate and "Sort" not in above and "Window" not in above
+
+
+def test_only_the_newest_days_are_ranked(spark, sf0001):
+    before_ranking = plan(entrypoints.recent_daily_rates(spark, sf0001)).partition("WindowGroupLimit")[2].partition("Generate explode")[0]
+    assert "> 2025-12-31" in before_ranking
