@@ -1,5 +1,7 @@
 """Physical plans: series windows are distributed, no Python UDFs, filters reach the scan."""
 
+import re
+
 import pytest
 
 from ratewise.plans import entrypoints
@@ -53,3 +55,20 @@ def test_filled_days_are_not_sorted(spark, sf0001, name):
 def test_only_the_newest_days_are_ranked(spark, sf0001):
     before_ranking = plan(entrypoints.recent_daily_rates(spark, sf0001)).partition("WindowGroupLimit")[2].partition("Generate explode")[0]
     assert "> 2025-12-31" in before_ranking
+
+
+@pytest.mark.parametrize("name", ["trend_volatility_join"])
+def test_joined_marts_neither_sort_nor_shuffle_filled_days(spark, sf0001, name):
+    above, generate, _ = plan(getattr(entrypoints, name)(spark, sf0001)).partition("Generate explode")
+    assert generate and not any(step in above for step in ("Sort", "Window", "Join", "Exchange"))
+
+
+def test_joined_marts_are_compiled(spark, sf0001, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        entrypoints.trend_volatility_join(spark, sf0001).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM only interprets methods over this size.
+    assert sizes and max(sizes) <= 8000
