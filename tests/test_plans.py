@@ -57,7 +57,7 @@ def test_only_the_newest_days_are_ranked(spark, sf0001):
     assert "> 2025-12-31" in before_ranking
 
 
-@pytest.mark.parametrize("name", ["trend_volatility_join"])
+@pytest.mark.parametrize("name", ["trend_volatility_join", "cross_rate_marts"])
 def test_joined_marts_neither_sort_nor_shuffle_filled_days(spark, sf0001, name):
     above, generate, _ = plan(getattr(entrypoints, name)(spark, sf0001)).partition("Generate explode")
     assert generate and not any(step in above for step in ("Sort", "Window", "Join", "Exchange"))
