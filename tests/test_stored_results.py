@@ -42,3 +42,16 @@ def test_marts_read_back_in_order(spark, quotes, scratch, name, by):
     got = [(r["feed_id"], r["currency_pair"], r[by]) for r in marts.mart_scan(spark, scratch, name).collect()]
     assert got == sorted(got) and {f for f, _, _ in got} == {2, 4}
     assert len(got) == marts.read_dataset(spark, scratch, name).count() > 2
+
+
+def test_loads_are_read_once_for_all_marts(spark, quotes, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    loads = quotes.where("currency_pair = 'EUR/PHP'")
+    marts.build_marts(spark, loads.mapInArrow(counted, loads.schema), spark.createDataFrame([], schemas.CPI_READINGS), scratch, dt.date(2024, 5, 2))
+    assert read.value == loads.count()
