@@ -72,3 +72,13 @@ def test_joined_marts_are_compiled(spark, sf0001, capsys):
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM only interprets methods over this size.
     assert sizes and max(sizes) <= 8000
+
+
+def test_repeated_dates_are_counted_by_month(spark, sf0001):
+    from ratewise.operators import quality
+    from ratewise.plans import marts
+    from ratewise.sources import tables
+
+    text = plan(quality.check_unique({"staged_rates": marts.staged_rates(tables.fx_quotes(spark, sf0001))}))
+    after_filling = text.partition("Generate explode")[0]
+    assert "trunc(rate_date" in after_filling and not re.search(r"hashpartitioning\([^)]*rate_date", after_filling)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ratewise import schemas
-from ratewise.operators import validate
+from ratewise.operators import quality, validate
 from ratewise.plans import marts
 from ratewise.sinks import verdicts
 
@@ -55,3 +55,12 @@ def test_loads_are_read_once_for_all_marts(spark, quotes, scratch):
     loads = quotes.where("currency_pair = 'EUR/PHP'")
     marts.build_marts(spark, loads.mapInArrow(counted, loads.schema), spark.createDataFrame([], schemas.CPI_READINGS), scratch, dt.date(2024, 5, 2))
     assert read.value == loads.count()
+
+
+def test_every_repeated_date_is_one_failure(spark):
+    # Made-up rows: one date three times, one twice, the same day in other months and series, and no date.
+    days = ["2024-01-31", "2024-01-31", "2024-01-31", "2024-01-30", "2024-01-30", "2024-03-31", "2023-01-31", None, None]
+    rows = [(1, "EUR/PHP", day) for day in days] + [(2, "EUR/PHP", "2024-03-31"), (1, "USD/PHP", "2024-03-31")]
+    staged = spark.createDataFrame(rows, "feed_id long, currency_pair string, day string").selectExpr("*", "cast(day as date) as rate_date")
+    assert [r.failures for r in quality.check_unique({"staged_rates": staged}).collect()] == [2]
+    assert [r.failures for r in quality.check_unique({"staged_rates": staged.limit(0)}).collect()] == [0]
