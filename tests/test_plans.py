@@ -46,7 +46,7 @@ def test_year_filter_on_stored_mart_reaches_scan(spark, sf0001, scratch):
     assert "ReadSchema: struct<rate_date:date,rate:decimal(12,4)>" in text
 
 
-@pytest.mark.parametrize("name", ["year_range_filter", "latest_kpis", "rolling_averages", "annualized_volatility"])
+@pytest.mark.parametrize("name", ["year_range_filter", "latest_kpis", "rolling_averages", "annualized_volatility", "forward_fill"])
 def test_filled_days_are_not_sorted(spark, sf0001, name):
     above, generate, _ = plan(getattr(entrypoints, name)(spark, sf0001)).partition("Generate explode")
     assert generate and "Sort" not in above and "Window" not in above
