@@ -74,6 +74,11 @@ def test_joined_marts_are_compiled(spark, sf0001, capsys):
     assert sizes and max(sizes) <= 8000
 
 
+def test_risk_joins_contracts_before_days_are_filled(spark, sf0001):
+    above, generate, _ = plan(entrypoints.contract_portfolio_risk(spark, sf0001)).rpartition("Generate explode")
+    assert generate and "Join" not in above
+
+
 def test_repeated_dates_are_counted_by_month(spark, sf0001):
     from ratewise.operators import quality
     from ratewise.plans import marts
