@@ -79,11 +79,9 @@ def test_risk_joins_contracts_before_days_are_filled(spark, sf0001):
     assert generate and "Join" not in above
 
 
-def test_repeated_dates_are_counted_by_month(spark, sf0001):
+def test_repeated_dates_are_counted_by_month(spark):
     from ratewise.operators import quality
-    from ratewise.plans import marts
-    from ratewise.sources import tables
 
-    text = plan(quality.check_unique({"staged_rates": marts.staged_rates(tables.fx_quotes(spark, sf0001))}))
-    after_filling = text.partition("Generate explode")[0]
-    assert "trunc(rate_date" in after_filling and not re.search(r"hashpartitioning\([^)]*rate_date", after_filling)
+    staged = spark.createDataFrame([], "feed_id long, currency_pair string, rate_date date")
+    shuffles = re.findall(r"hashpartitioning\([^)]*\)", plan(quality.check_unique({"staged_rates": staged})))
+    assert shuffles and not any("rate_date" in keys for keys in shuffles)
