@@ -85,3 +85,16 @@ def test_repeated_dates_are_counted_by_month(spark):
     staged = spark.createDataFrame([], "feed_id long, currency_pair string, rate_date date")
     shuffles = re.findall(r"hashpartitioning\([^)]*\)", plan(quality.check_unique({"staged_rates": staged})))
     assert shuffles and not any("rate_date" in keys for keys in shuffles)
+
+
+def test_first_build_does_not_sort_filled_days(spark, sf0001, scratch, monkeypatch):
+    from ratewise.plans import incremental
+    from ratewise.sinks.keyed import KeyedTable
+    from ratewise.sources import tables
+
+    plans = []
+    monkeypatch.setattr(KeyedTable, "write_periods", lambda table, rows, cover=(): plans.append(plan(rows)))
+    incremental.build(spark, tables.fx_quotes(spark, sf0001), tables.cpi_readings(spark, sf0001), scratch)
+    for text in plans[1:3]:
+        above, generate, _ = text.partition("Generate explode")
+        assert generate and "Sort" not in above and "Window" not in above
