@@ -98,3 +98,13 @@ def test_first_build_does_not_sort_filled_days(spark, sf0001, scratch, monkeypat
     for text in plans[1:3]:
         above, generate, _ = text.partition("Generate explode")
         assert generate and "Sort" not in above and "Window" not in above
+
+
+@pytest.mark.parametrize("name", ["contract_valuation", "volatility_mart"])
+def test_loads_are_not_sorted_for_the_newest_rate(spark, sf0001, name, monkeypatch):
+    from ratewise.plans import marts
+
+    plans = []
+    monkeypatch.setattr(marts, "write_dataset", lambda df, root, name: plans.append(plan(df)) or f"{sf0001}/fx_quotes.parquet")
+    plans.append(plan(getattr(entrypoints, name)(spark, sf0001)))
+    assert "partial_max_by" in plans[0] and "SortAggregate" not in plans[0]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratewise import schemas
-from ratewise.operators import series
+from ratewise.operators import dedup, series
 from ratewise.plans import marts
 from ratewise.sinks import upserts
 
@@ -81,3 +81,12 @@ def test_merge_is_order_free_and_idempotent(spark, tmp_path_factory, rows, split
     b = upserts.fx_rates_table(spark, str(tmp_path_factory.mktemp("b")))
     upserts.upsert_fx_rates(b, quotes)
     assert a.read().exceptAll(b.read()).count() == 0 and b.read().exceptAll(a.read()).count() == 0
+
+
+def test_loads_are_ordered_alike_as_numbers(spark):
+    times = [None, dt.datetime(1, 1, 2), dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(1970, 1, 1), dt.datetime(2026, 5, 1), dt.datetime(9999, 12, 30)]
+    loads = [(t, s) for t in times for s in (None, -(2**63) + 1, -1, 0, 7, 2**63 - 1)]
+    df = spark.createDataFrame(loads, "loaded_at timestamp_ntz, load_seq long").select(F.col("loaded_at").cast("timestamp"), "load_seq")
+    ranked = df.select("*", dedup.load_number().alias("n"))
+    assert ranked.orderBy("n").collect() == ranked.orderBy(dedup.load_order()).collect()
+    assert ranked.select("n").distinct().count() == len(loads)
