@@ -46,6 +46,17 @@ def test_words_are_encoded_as_in_their_text(texts):
     assert list(words.blocks(texts)) == plain
 
 
+def test_words_of_letters_skip_the_search_for_bounds(definition):
+    with open(definition, "rb") as file:
+        words = WordTokenizer(file.read())
+    asked, ask = [], words._ids
+    words._ids = lambda texts: asked.extend(texts) or ask(texts)
+    texts = ["One été,\n\nÀ two.\nThree; naïve:\nfour! it's", "five 66.\nSeven 1234567890123,"]
+    plain = [np.array(e.ids, "<u2").tobytes() for e in Tokenizer.from_file(definition).encode_batch(texts, add_special_tokens=False)]
+    assert list(words.blocks(texts)) == plain
+    assert "".join(asked) == " été,\n\nÀ it's"
+
+
 @pytest.mark.parametrize("ids_per_file", [1 << 23, 1000])
 def test_files_hold_all_documents_in_order(odd_docs, definition, scratch, spark, ids_per_file):
     folder = f"{scratch}/tokens-{ids_per_file}"
